@@ -71,6 +71,98 @@ trimmed AS (
     regexp_replace(reorder_threshold, '^[\t\n\x0b\f\r \x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS reorder_threshold
   FROM kept
 ),
+staged_dates AS (
+  SELECT src_pos, file_id, transaction_date AS raw_transaction_date, customer_since AS raw_customer_since,
+    coalesce(
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%d/%m/%Y') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%d/%m/%Y %H:%M') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%d/%m/%Y %H:%M:%S') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%m/%d/%Y') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%m/%d/%Y %H:%M') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%m/%d/%Y %H:%M:%S') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%d-%m-%Y') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%d-%m-%Y %H:%M') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%d-%m-%Y %H:%M:%S') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%m-%d-%Y') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%m-%d-%Y %H:%M') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%m-%d-%Y %H:%M:%S') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%d.%m.%Y') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%d.%m.%Y %H:%M') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%d.%m.%Y %H:%M:%S') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%Y-%m-%d') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%Y-%m-%d %H:%M') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%Y-%m-%d %H:%M:%S') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%Y/%m/%d') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%Y/%m/%d %H:%M') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%Y/%m/%d %H:%M:%S') END,
+      CASE WHEN regexp_matches(t_transaction_date, '^[0-9]{8}') THEN try_strptime(t_transaction_date, '%Y%m%d') END,
+      CASE WHEN regexp_matches(t_transaction_date, '^[0-9]{8}') THEN try_strptime(t_transaction_date, '%Y%m%d %H:%M') END,
+      CASE WHEN regexp_matches(t_transaction_date, '^[0-9]{8}') THEN try_strptime(t_transaction_date, '%Y%m%d %H:%M:%S') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%d %b %Y') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%d %b %Y %H:%M') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%d %b %Y %H:%M:%S') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%d %B %Y') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%d %B %Y %H:%M') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%d %B %Y %H:%M:%S') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%d-%b-%Y') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%d-%b-%Y %H:%M') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%d-%b-%Y %H:%M:%S') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%b %d, %Y') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%b %d, %Y %H:%M') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%b %d, %Y %H:%M:%S') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%B %d, %Y') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%B %d, %Y %H:%M') END,
+      CASE WHEN regexp_matches(t_transaction_date, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_transaction_date, '%B %d, %Y %H:%M:%S') END,
+      CASE WHEN regexp_matches(t_transaction_date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}( |$)') THEN CASE WHEN year(try_strptime(t_transaction_date, '%d/%m/%y')) < 2000 THEN try_strptime(t_transaction_date, '%d/%m/%y') + INTERVAL 100 YEAR ELSE try_strptime(t_transaction_date, '%d/%m/%y') END END,
+      CASE WHEN regexp_matches(t_transaction_date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}( |$)') THEN CASE WHEN year(try_strptime(t_transaction_date, '%d/%m/%y %H:%M')) < 2000 THEN try_strptime(t_transaction_date, '%d/%m/%y %H:%M') + INTERVAL 100 YEAR ELSE try_strptime(t_transaction_date, '%d/%m/%y %H:%M') END END,
+      CASE WHEN regexp_matches(t_transaction_date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}( |$)') THEN CASE WHEN year(try_strptime(t_transaction_date, '%d/%m/%y %H:%M:%S')) < 2000 THEN try_strptime(t_transaction_date, '%d/%m/%y %H:%M:%S') + INTERVAL 100 YEAR ELSE try_strptime(t_transaction_date, '%d/%m/%y %H:%M:%S') END END,
+      try_strptime(t_transaction_date, '%Y-%m-%dT%H:%M:%S')) AS parsed_transaction_date,
+    coalesce(
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%d/%m/%Y') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%d/%m/%Y %H:%M') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%d/%m/%Y %H:%M:%S') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%m/%d/%Y') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%m/%d/%Y %H:%M') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%m/%d/%Y %H:%M:%S') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%d-%m-%Y') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%d-%m-%Y %H:%M') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%d-%m-%Y %H:%M:%S') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%m-%d-%Y') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%m-%d-%Y %H:%M') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%m-%d-%Y %H:%M:%S') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%d.%m.%Y') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%d.%m.%Y %H:%M') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%d.%m.%Y %H:%M:%S') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%Y-%m-%d') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%Y-%m-%d %H:%M') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%Y-%m-%d %H:%M:%S') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%Y/%m/%d') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%Y/%m/%d %H:%M') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%Y/%m/%d %H:%M:%S') END,
+      CASE WHEN regexp_matches(t_customer_since, '^[0-9]{8}') THEN try_strptime(t_customer_since, '%Y%m%d') END,
+      CASE WHEN regexp_matches(t_customer_since, '^[0-9]{8}') THEN try_strptime(t_customer_since, '%Y%m%d %H:%M') END,
+      CASE WHEN regexp_matches(t_customer_since, '^[0-9]{8}') THEN try_strptime(t_customer_since, '%Y%m%d %H:%M:%S') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%d %b %Y') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%d %b %Y %H:%M') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%d %b %Y %H:%M:%S') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%d %B %Y') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%d %B %Y %H:%M') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%d %B %Y %H:%M:%S') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%d-%b-%Y') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%d-%b-%Y %H:%M') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%d-%b-%Y %H:%M:%S') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%b %d, %Y') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%b %d, %Y %H:%M') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%b %d, %Y %H:%M:%S') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%B %d, %Y') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%B %d, %Y %H:%M') END,
+      CASE WHEN regexp_matches(t_customer_since, '(^|[^0-9])[0-9]{4}([^0-9]|$)') THEN try_strptime(t_customer_since, '%B %d, %Y %H:%M:%S') END,
+      CASE WHEN regexp_matches(t_customer_since, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}( |$)') THEN CASE WHEN year(try_strptime(t_customer_since, '%d/%m/%y')) < 2000 THEN try_strptime(t_customer_since, '%d/%m/%y') + INTERVAL 100 YEAR ELSE try_strptime(t_customer_since, '%d/%m/%y') END END,
+      CASE WHEN regexp_matches(t_customer_since, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}( |$)') THEN CASE WHEN year(try_strptime(t_customer_since, '%d/%m/%y %H:%M')) < 2000 THEN try_strptime(t_customer_since, '%d/%m/%y %H:%M') + INTERVAL 100 YEAR ELSE try_strptime(t_customer_since, '%d/%m/%y %H:%M') END END,
+      CASE WHEN regexp_matches(t_customer_since, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}( |$)') THEN CASE WHEN year(try_strptime(t_customer_since, '%d/%m/%y %H:%M:%S')) < 2000 THEN try_strptime(t_customer_since, '%d/%m/%y %H:%M:%S') + INTERVAL 100 YEAR ELSE try_strptime(t_customer_since, '%d/%m/%y %H:%M:%S') END END,
+      try_strptime(t_customer_since, '%Y-%m-%dT%H:%M:%S')) AS parsed_customer_since
+  FROM (SELECT *, regexp_replace(transaction_date, '^[\t\n\x0b\f\r \x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS t_transaction_date, regexp_replace(customer_since, '^[\t\n\x0b\f\r \x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS t_customer_since FROM staged)
+),
 cleaned AS (
   SELECT src_pos,
     coalesce(

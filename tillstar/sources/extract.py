@@ -76,10 +76,17 @@ def _split_order():
     return Window.orderBy("_file", "_block")
 
 
-def stage_lines(raw: DataFrame) -> DataFrame:
-    """The staging view of an extract: position plus 29 text columns, null tokens as null."""
+def stage_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The staging view of an extract: position plus 29 text columns, null tokens as null.
+
+    ``keep`` names further columns (such as the delivery id) to carry unchanged.
+    """
     require_columns(raw, [POS] + RAW_COLUMNS)
-    return raw.select(F.col(POS).cast("long").alias(POS), *[null_tokens_to_null(F.col(c)).alias(c) for c in RAW_COLUMNS])
+    return raw.select(
+        F.col(POS).cast("long").alias(POS),
+        *[F.col(c) for c in keep],
+        *[null_tokens_to_null(F.col(c)).alias(c) for c in RAW_COLUMNS],
+    )
 
 
 def write_staging(staged: DataFrame, path: str) -> DataFrame:
