@@ -12,16 +12,22 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.operators.sketches import approx_distinct_by, approx_quantiles_by, frequent_items
 from tillstar.plans import analytics as A
 from tillstar.plans import quality as Q
 from tillstar.plans import sqlgate as G
+from tillstar.plans.checks import star_roundtrip_check
 from tillstar.plans.clean import dedupe_raw_lines
+from tillstar.plans.forecast import weekly_units_forecast
+from tillstar.plans.identity import customer_identity_resolution
 from tillstar.plans.refresh import RefreshResult, full_refresh
 from tillstar.plans.star import star_lines
 from tillstar.schema import POS
 from tillstar.session import scratch_path
 from tillstar.sources.deliveries import validate_headers
 from tillstar.sources.extract import read_extract_table, stage_lines, write_staging
+from tillstar.sources.jdbc import load_tables_jdbc, read_table_jdbc
+from tillstar.sources.warehouse import read_star
 
 _lock = threading.Lock()
 _published: dict[tuple[str, str], RefreshResult] = {}
@@ -296,3 +302,57 @@ def run_sql_request_rejections_by_user(spark: SparkSession, tables_dir: str) ->
 
 def run_repeated_sql_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.repeated_sql_texts(table(spark, tables_dir, "sql_requests"))
+
+
+def run_run_accepted_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every accepted request run against the published star; one row per result row (or error)."""
+    result = published(spark, tables_dir)
+    read_star(spark, result.warehouse, register=True)
+    return G.run_accepted_requests(spark, table(spark, tables_dir, "sql_requests"), scratch_path(spark, "sql-results"))
+
+
+# Checks, sketches and modelling ---------------------------------------------------
+
+
+def run_star_roundtrip_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    result = published(spark, tables_dir)
+    return star_roundtrip_check(spark, result.tables, star_lines(result.star))
+
+
+def run_approx_distinct_customers_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    lines = t["sales"].select("customer_id", "store_id").join(t["customers"].select("customer_id", "customer_email"), "customer_id", "left").join(
+        t["stores"].select("store_id", "store_name"), "store_id", "left"
+    )
+    return approx_distinct_by(lines, ["store_name"], "customer_email", "approx_customers")
+
+
+def run_approx_line_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    lines = t["sales"].select("product_id", "line_amount").join(t["products"].select("product_id", "category"), "product_id", "left")
+    return approx_quantiles_by(lines, ["category"], "line_amount", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+
+
+def run_approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    lines = t["sales"].select("product_id").join(t["products"].select("product_id", "sku"), "product_id", "left")
+    return frequent_items(lines, "sku", 0.01)
+
+
+def run_customer_identity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_identity_resolution(_tables(spark, tables_dir)["customers"])
+
+
+def run_weekly_units_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return weekly_units_forecast(t["sales"], t["stores"], t["products"], t["transactions"])
+
+
+def run_load_star_database(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the star into an in-process Derby database private to this job; read sales back."""
+    import uuid
+
+    url = f"jdbc:derby:memory:tillstar_{uuid.uuid4().hex[:12]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    load_tables_jdbc(_tables(spark, tables_dir), url, props)
+    return read_table_jdbc(spark, url, "sales", props)

@@ -22,6 +22,7 @@ class RefreshResult:
     """What a refresh published and how long it took."""
 
     star: Star
+    warehouse: str
     tables: dict[str, DataFrame]
     counts: dict[str, int]
     elapsed_seconds: float
@@ -52,4 +53,4 @@ def full_refresh(raw: DataFrame, staging_path: str, warehouse: str) -> RefreshRe
     spark.createDataFrame([json.dumps(report)], "string").write.mode("overwrite").text(
         f"{warehouse.rstrip('/')}/_run_report"
     )
-    return RefreshResult(star, tables, counts, elapsed)
+    return RefreshResult(star, warehouse, tables, counts, elapsed)
