@@ -28,6 +28,11 @@ from tillstar.sources.deliveries import validate_headers
 from tillstar.sources.extract import read_extract_table, stage_lines, write_staging
 from tillstar.sources.jdbc import load_tables_jdbc, read_table_jdbc
 from tillstar.sources.warehouse import read_star
+from tillstar.streaming.arrival_refresh import file_arrival_refresh
+from tillstar.streaming.hourly_revenue import stream_hourly_store_revenue
+from tillstar.streaming.incremental import append_files_to_star
+from tillstar.streaming.new_customers import stream_new_customers_per_file
+from tillstar.streaming.running_totals import stream_running_store_totals
 
 _lock = threading.Lock()
 _published: dict[tuple[str, str], RefreshResult] = {}
@@ -356,3 +361,40 @@ def run_load_star_database(spark: SparkSession, tables_dir: str) -> DataFrame:
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     load_tables_jdbc(_tables(spark, tables_dir), url, props)
     return read_table_jdbc(spark, url, "sales", props)
+
+
+# Streams over deliveries ------------------------------------------------------------
+
+
+def _deliveries_glob(tables_dir: str) -> str:
+    return f"{tables_dir.rstrip('/')}/extract_files*.parquet"
+
+
+def _lines_glob(tables_dir: str) -> str:
+    return f"{tables_dir.rstrip('/')}/pos_extract*.parquet"
+
+
+def run_file_arrival_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the delivery log; each accepted delivery republishes the star of its own lines."""
+    return file_arrival_refresh(spark, _deliveries_glob(tables_dir), extract(spark, tables_dir), scratch_path(spark, "arrival"))
+
+
+def run_append_files_to_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the delivery log; merge each accepted delivery into the star, keeping existing keys."""
+    return append_files_to_star(spark, _deliveries_glob(tables_dir), extract(spark, tables_dir), scratch_path(spark, "merge"))
+
+
+def run_stream_hourly_store_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_hourly_store_revenue(spark, _lines_glob(tables_dir), scratch_path(spark, "hourly"))
+
+
+def run_stream_running_store_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_running_store_totals(
+        spark, _lines_glob(tables_dir), table(spark, tables_dir, "extract_files"), scratch_path(spark, "running")
+    )
+
+
+def run_stream_new_customers_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_new_customers_per_file(
+        spark, _lines_glob(tables_dir), table(spark, tables_dir, "extract_files"), scratch_path(spark, "new-emails")
+    )

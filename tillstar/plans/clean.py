@@ -44,9 +44,9 @@ def transaction_type(amount: Column) -> Column:
     return F.when(amount < 0, F.lit("Refund")).otherwise(F.lit("Sale"))
 
 
-def clean_staged_values(lines: DataFrame, pos: Column) -> DataFrame:
-    """Apply the value rules to staged lines without removing repeats."""
-    cleaned = lines.select(pos.alias(POS), *[clean_values(c).alias(c) for c in RAW_COLUMNS])
+def clean_staged_values(lines: DataFrame, pos: Column, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Apply the value rules to staged lines without removing repeats; ``keep`` columns pass through."""
+    cleaned = lines.select(pos.alias(POS), *[F.col(k) for k in keep], *[clean_values(c).alias(c) for c in RAW_COLUMNS])
     return cleaned.withColumn("transaction_type", transaction_type(F.col("transaction_amount")))
 
 
