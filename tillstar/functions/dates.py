@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,23 +31,59 @@ TIME_SUFFIX = "[ H:mm[:ss]]"
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 
-def _shape_guard(fmt: str, c: Column) -> Column:
-    """A cheap test that the text could match the layout, to skip hopeless parses."""
-    if "MMM" in fmt:
-        return c.rlike("[A-Za-z]")
-    if fmt.startswith("yyyyMMdd"):
-        return c.rlike("^[0-9]{8}")
-    if "T" in fmt:
-        return c.contains("T")
-    sep = next(ch for ch in "/-." if ch in fmt)
-    return c.contains(sep)
+_TOKENS = [
+    ("MMMM", "[A-Za-z]+"),
+    ("MMM", "[A-Za-z]+"),
+    ("yyyy", "[0-9]{4}"),
+    ("MM", "[0-9]{2}"),
+    ("dd", "[0-9]{2}"),
+    ("yy", "[0-9]{2}"),
+    ("HH", "[0-9]{2}"),
+    ("mm", "[0-9]{2}"),
+    ("ss", "[0-9]{2}"),
+    ("M", "[0-9]{1,2}"),
+    ("d", "[0-9]{1,2}"),
+    ("H", "[0-9]{1,2}"),
+]
+
+
+def layout_shape(fmt: str) -> str:
+    """An anchored regex every text that a layout accepts must match.
+
+    Optional sections become optional groups and quoted text is literal. A value
+    is parsed only with layouts whose shape it has, so hopeless parses are skipped
+    without changing which layout wins; the shape also holds yyyy to four digits.
+    """
+    out, i = [], 0
+    while i < len(fmt):
+        ch = fmt[i]
+        if ch == "[":
+            out.append("(?:")
+            i += 1
+        elif ch == "]":
+            out.append(")?")
+            i += 1
+        elif ch == "'":
+            end = fmt.index("'", i + 1)
+            out.append(re.escape(fmt[i + 1 : end]))
+            i = end + 1
+        else:
+            for token, pattern in _TOKENS:
+                if fmt.startswith(token, i):
+                    out.append(pattern)
+                    i += len(token)
+                    break
+            else:
+                out.append(re.escape(ch))
+                i += 1
+    return "^" + "".join(out) + "$"
 
 
 def _parse_with(c: Column, fmt: str) -> Column:
     # try_to_timestamp tells whether the text fits; to_timestamp_ntz then reads
     # the wall-clock value without passing through the session time zone.
     return F.when(
-        _shape_guard(fmt, c) & F.try_to_timestamp(c, F.lit(fmt)).isNotNull(),
+        c.rlike(layout_shape(fmt)) & F.try_to_timestamp(c, F.lit(fmt)).isNotNull(),
         F.to_timestamp_ntz(c, F.lit(fmt)),
     )
 

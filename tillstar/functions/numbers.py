@@ -18,7 +18,7 @@ def is_plain_number(c: Column) -> Column:
     return strip_edges(c).rlike(PLAIN_NUMBER)
 
 
-def parse_number(c: Column) -> Column:
-    """Double for a plain decimal number (after trimming), else null."""
-    s = strip_edges(c)
+def parse_number(c: Column, trimmed: bool = False) -> Column:
+    """Double for a plain decimal number (after trimming, unless already ``trimmed``), else null."""
+    s = c if trimmed else strip_edges(c)
     return F.when(s.rlike(PLAIN_NUMBER), s.try_cast("double"))

@@ -14,13 +14,20 @@ EDGE_SPACE_CLASS = (
 )
 EDGE_SPACE = rf"^{EDGE_SPACE_CLASS}+|{EDGE_SPACE_CLASS}+$"
 
+# The same characters as a plain string, for trimming without a regex.
+EDGE_SPACE_CHARS = (
+    "\t\n\x0b\f\r \x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # Split point before every letter that follows a non-letter.
 _WORD_START = r"(?<=\P{L})(?=\p{L})"
 
 
 def strip_edges(c: Column) -> Column:
     """Remove leading and trailing white space; a blank value becomes ''."""
-    return F.regexp_replace(c, EDGE_SPACE, "")
+    return F.btrim(c, F.lit(EDGE_SPACE_CHARS))
 
 
 def title_case(c: Column) -> Column:

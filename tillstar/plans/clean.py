@@ -31,9 +31,9 @@ def clean_values(c: str, col: Column | None = None) -> Column:
     if c in DATE_COLUMNS:
         return parse_mixed_date(v)
     if c == "transaction_discount":
-        return F.coalesce(parse_number(v), F.lit(0.0))
+        return F.coalesce(parse_number(v, trimmed=True), F.lit(0.0))
     if c in MEASURE_COLUMNS:
-        return parse_number(v)
+        return parse_number(v, trimmed=True)
     if c == "customer_loyalty_tier":
         return F.coalesce(v, F.lit("Bronze"))
     return v

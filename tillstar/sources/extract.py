@@ -23,11 +23,22 @@ def require_columns(df: DataFrame, required: list[str] | None = None) -> None:
             raise MissingColumnsError(f"extract column {key!r} collides with a star key")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition a scan that yields fewer splits than the session has cores.
+
+    Cleaning is CPU work per value; an extract stored as one large row group would
+    otherwise be cleaned by a single task. Large extracts already arrive in many
+    splits and pass through untouched, so no extra shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_extract_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet extract of lines: ``src_pos`` plus the 29 text columns (others kept)."""
     df = spark.read.parquet(path)
     require_columns(df, [POS] + RAW_COLUMNS)
-    return df
+    return spread(df)
 
 
 def read_extract_csv(
