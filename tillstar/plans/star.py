@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from tillstar.operators.dimension import Dimension, attach_key, build_dimension
 from tillstar.operators.keys import with_dense_key
@@ -44,9 +45,15 @@ class Star:
 def key_lines(cleaned: DataFrame) -> tuple[DataFrame, int]:
     """Materialise the cleaned lines once, with ``sale_id`` = 1..N in position order.
 
-    This is the copy every dimension and the fact read, so cleaning runs once.
+    This is the copy every dimension and the fact read. The cleaned plan is
+    persisted while keys are assigned, so the range sample and the range shuffle
+    share one evaluation of deduplication and cleaning.
     """
-    return with_dense_key(cleaned, POS, FACT_KEY)
+    cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return with_dense_key(cleaned, POS, FACT_KEY)
+    finally:
+        cleaned.unpersist()
 
 
 def customer_dimension(lines: DataFrame) -> Dimension:
