@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.operators.ordered import with_preceding
+
 MONEY = "decimal(18,2)"
 
 
@@ -230,12 +232,14 @@ def hourly_sales_profile(transactions: DataFrame) -> DataFrame:
 
 
 def refund_original_sale(sales: DataFrame, customers: DataFrame, products: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Each refund line matched to the latest earlier-or-same-day sale of its SKU to its email.
-
-    An as-of match: sales and refunds of one (email, SKU) are put in one ordered
-    stream (date, sales before refunds on the same day, then sale_id) and each
-    refund takes the last sale seen before it. Nothing pairs every refund with
-    every sale.
+    """Each refund line matched to the latest earlier-or-same-time sale of its SKU to its email.
+
+    An as-of match, never a pairwise join. Within one (email, SKU) and calendar
+    day, sales and refunds form one ordered stream (time, sales before refunds at
+    the same time, then sale_id) and each refund takes the last sale before it.
+    The last sale of earlier days comes from a per-(email, SKU, day) ``max_by``
+    table, which is combined map-side and has at most one row per day, so a busy
+    (email, SKU) pair is spread over its days instead of sorting in one task.
     """
     lines = _lines(
         sales.select("sale_id", "customer_id", "product_id", "transaction_id"),
@@ -245,22 +249,39 @@ def refund_original_sale(sales: DataFrame, customers: DataFrame, products: DataF
     )
     keyed = lines.where(
         F.col("customer_email").isNotNull() & F.col("sku").isNotNull() & F.col("transaction_date").isNotNull()
-    )
-    stream = keyed.select(
+    ).select(
         "sale_id",
         "customer_email",
         "sku",
         "transaction_date",
+        F.to_date("transaction_date").alias("_day"),
         F.when(_is_refund(), 1).otherwise(0).alias("_is_refund"),
     )
-    order = Window.partitionBy("customer_email", "sku").orderBy("transaction_date", "_is_refund", "sale_id").rowsBetween(
+    key = ["customer_email", "sku"]
+    sale = F.struct(F.col("transaction_date").alias("d"), F.col("sale_id").alias("id"))
+    daily = keyed.where(F.col("_is_refund") == 0).groupBy(*key, "_day").agg(F.max_by(sale, sale).alias("_last"))
+    # One row per (email, SKU, day with a sale): the window runs over days, not lines.
+    before_day = Window.partitionBy(*key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carry = daily.select(*key, "_day", F.last("_last", ignorenulls=True).over(before_day).alias("_carry_prev"), "_last")
+    # The carry for a refund day is the last sale of any earlier day, whether or not that day had sales.
+    refund_days = keyed.where(F.col("_is_refund") == 1).select(*key, "_day").distinct()
+    marks = refund_days.select(*key, "_day", F.lit(None).cast(daily.schema["_last"].dataType).alias("_last"), F.lit(1).alias("_m"))
+    days = carry.select(*key, "_day", "_last", F.lit(0).alias("_m")).unionByName(marks)
+    upto = Window.partitionBy(*key).orderBy("_day", "_m").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        days.withColumn("_carry", F.last("_last", ignorenulls=True).over(upto))
+        .where(F.col("_m") == 1)
+        .select(*key, "_day", "_carry")
+    )
+    in_day = Window.partitionBy(*key, "_day").orderBy("transaction_date", "_is_refund", "sale_id").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    sale_struct = F.when(F.col("_is_refund") == 0, F.struct(F.col("sale_id").alias("id"), F.col("transaction_date").alias("d")))
+    same_day = F.last(F.when(F.col("_is_refund") == 0, sale), ignorenulls=True).over(in_day)
     matched = (
-        stream.withColumn("_prev", F.last(sale_struct, ignorenulls=True).over(order))
+        keyed.withColumn("_prev", same_day)
         .where(F.col("_is_refund") == 1)
-        .select(F.col("sale_id").alias("refund_sale_id"), "transaction_date", "_prev")
+        .join(carried, [*key, "_day"], "left")
+        .select(F.col("sale_id").alias("refund_sale_id"), "transaction_date", F.coalesce("_prev", "_carry").alias("_prev"))
     )
     refunds = lines.where(_is_refund()).select(F.col("sale_id").alias("refund_sale_id"))
     out = refunds.join(matched, "refund_sale_id", "left")
@@ -428,12 +449,14 @@ def tier_buyers_and_returns(sales: DataFrame, customers: DataFrame) -> DataFrame
     )
 
 
-def product_stock_movement(sales: DataFrame) -> DataFrame:
+def product_stock_movement(sales: DataFrame, chunk: int | None = None) -> DataFrame:
     """Per line: amount rank within its product, previous stock reading and qty over the last three lines.
 
     The rank needs only the distinct amounts of each product, so it is computed on
-    a (product, amount) count table and joined back; the previous reading and the
-    rolling sum are row windows per product in sale order.
+    a (product, amount) count table and joined back. The previous reading and the
+    rolling sum need the two lines before each line of the product in sale order;
+    those come from chunked row windows, so a product with a large share of the
+    lines is spread over many tasks.
     """
     amounts = sales.groupBy("product_id", "line_amount").agg(F.count(F.lit(1)).alias("_n"))
     higher = Window.partitionBy("product_id").orderBy(F.col("line_amount").desc_nulls_last()).rowsBetween(
@@ -444,13 +467,20 @@ def product_stock_movement(sales: DataFrame) -> DataFrame:
         F.col("line_amount").alias("_amount"),
         (F.coalesce(F.sum("_n").over(higher), F.lit(0)) + 1).cast("long").alias("amount_rank"),
     )
-    by_sale = Window.partitionBy("product_id").orderBy("sale_id")
-    moved = sales.select(
+    lines = sales.select("sale_id", "product_id", "line_amount", "stock_on_hand", "qty")
+    kwargs = {} if chunk is None else {"chunk": chunk}
+    moved = with_preceding(lines, "product_id", "sale_id", ["stock_on_hand", "qty"], 2, **kwargs)
+    qtys = F.concat(F.array(F.col("qty")), F.transform("_before", lambda b: b["qty"]))
+    moved = moved.select(
         "sale_id",
         "product_id",
         "line_amount",
-        F.lag("stock_on_hand").over(by_sale).alias("previous_stock"),
-        F.sum("qty").over(by_sale.rowsBetween(-2, 0)).alias("recent_qty"),
+        F.get(F.col("_before"), 0)["stock_on_hand"].alias("previous_stock"),
+        F.aggregate(
+            qtys,
+            F.lit(None).cast("double"),
+            lambda acc, q: F.when(q.isNull(), acc).otherwise(F.coalesce(acc, F.lit(0.0)) + q),
+        ).alias("recent_qty"),
     )
     joined = moved.join(
         ranks,
