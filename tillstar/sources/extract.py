@@ -120,3 +120,15 @@ def write_staging(staged: DataFrame, path: str) -> DataFrame:
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
     """Read the whole staging copy back."""
     return spark.read.parquet(path)
+
+
+def text_columns(df: DataFrame) -> list[str]:
+    """Names of the string columns of a frame, in order."""
+    from pyspark.sql import types as T
+
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+
+
+def column_types(df: DataFrame) -> list[tuple[str, str]]:
+    """(name, type) of every column, for a printed profile of an extract."""
+    return df.dtypes
