@@ -29,3 +29,19 @@ def test_hot_key_dedupe_plan_combines_map_side(spark):
     df = spark.range(0, 2000).select(F.col("id").alias("pos"), F.lit("same").alias("c"))
     plan = first_of_repeats(df, ["c"], "pos")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("HashAggregate") >= 2
+
+
+def test_star_does_not_depend_on_partition_count(spark, small_dir, scratch):
+    from tillstar.plans.refresh import full_refresh
+
+    raw = spark.read.parquet(f"{small_dir}/pos_extract.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = full_refresh(raw.repartition(5), f"{scratch}/s3", f"{scratch}/w3").tables
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        b = full_refresh(raw.repartition(2), f"{scratch}/s13", f"{scratch}/w13").tables
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for name in a:
+        assert a[name].exceptAll(b[name]).count() == 0 and b[name].exceptAll(a[name]).count() == 0, name

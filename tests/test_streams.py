@@ -103,3 +103,27 @@ def test_incremental_merge_equals_refresh_in_delivery_order(spark, small_dir, sc
     report = spark.read.parquet(f"{root}/report/batch_id=10000").collect()
     assert report and all(r["new_sales"] == 0 and r["new_customers"] == 0 and r["new_transactions"] == 0 for r in report)
     assert merged_star(spark, root)["sales"].count() == before
+
+
+def test_arrival_refresh_restart_does_nothing_new(spark, small_dir, scratch):
+    from tillstar.streaming.arrival_refresh import current_warehouse, file_arrival_refresh
+
+    lines = spark.read.parquet(f"{small_dir}/pos_extract.parquet")
+    log = spark.read.parquet(f"{small_dir}/extract_files.parquet").orderBy("arrived_at", "file_id").collect()
+    landing = f"{scratch}/deliveries"
+    for i, d in enumerate(log):
+        one = spark.createDataFrame([d], spark.read.parquet(f"{small_dir}/extract_files.parquet").schema)
+        one.coalesce(1).write.parquet(f"{scratch}/tmp/{i}")
+        src = [f for f in sorted(os.listdir(f"{scratch}/tmp/{i}")) if f.endswith(".parquet")][0]
+        os.makedirs(landing, exist_ok=True)
+        arrive(f"{scratch}/tmp/{i}/{src}", landing, i)
+    root = f"{scratch}/refresh"
+    first = file_arrival_refresh(spark, landing, lines, root).toPandas()
+    assert sorted(first.file_id) == sorted(d["file_id"] for d in log)
+    again = file_arrival_refresh(spark, landing, lines, root).toPandas()
+    assert len(again) == len(first)
+    # The published star is the refresh of the last accepted delivery alone.
+    accepted = first[first.accepted]
+    last = max(accepted.file_id, key=lambda f: [d["file_id"] for d in log].index(f))
+    published = spark.read.parquet(f"{current_warehouse(spark, root)}/sales").count()
+    assert published == int(accepted[accepted.file_id == last].sales.iloc[0])
