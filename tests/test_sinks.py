@@ -44,3 +44,16 @@ def test_staging_keeps_every_line(spark, small_dir, scratch):
     back = write_staging(stage_lines(raw), f"{scratch}/staging")
     assert back.count() == raw.count()
     assert back.where(F.col("qty") == "N/A").count() == 0
+
+
+def test_catalog_tables_replace_and_append(spark, small_dir):
+    from tillstar.sources.warehouse import publish_catalog_tables
+
+    tables = jobs.published(spark, small_dir).tables
+    spark.sql("CREATE DATABASE IF NOT EXISTS star_test")
+    publish_catalog_tables(tables, "star_test")
+    assert spark.table("star_test.sales").count() == tables["sales"].count()
+    publish_catalog_tables({"stores": tables["stores"]}, "star_test", "append")
+    assert spark.table("star_test.stores").count() == 2 * tables["stores"].count()
+    publish_catalog_tables(tables, "star_test")
+    assert spark.table("star_test.stores").count() == tables["stores"].count()

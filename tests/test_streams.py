@@ -127,3 +127,28 @@ def test_arrival_refresh_restart_does_nothing_new(spark, small_dir, scratch):
     last = max(accepted.file_id, key=lambda f: [d["file_id"] for d in log].index(f))
     published = spark.read.parquet(f"{current_warehouse(spark, root)}/sales").count()
     assert published == int(accepted[accepted.file_id == last].sales.iloc[0])
+
+
+def test_csv_landing_refreshes_once_per_file(spark, scratch):
+    from test_golden import GOLDEN_CSV
+    from tillstar.streaming.csv_landing import csv_folder_refresh
+
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    header, *body = GOLDEN_CSV.strip("\n").split("\n")
+    # Made-up deliveries: the whole file, then one lacking the sku column.
+    with open(f"{landing}/a.csv", "w", encoding="utf-8") as fh:
+        fh.write(GOLDEN_CSV)
+    os.utime(f"{landing}/a.csv", (1_700_000_000, 1_700_000_000))
+    cols = header.split(",")
+    drop = cols.index("sku")
+    with open(f"{landing}/b.csv", "w", encoding="utf-8") as fh:
+        fh.write(",".join(c for i, c in enumerate(cols) if i != drop) + "\n")
+        fh.write("03/04/2024,Card,Sam,50\n")
+    os.utime(f"{landing}/b.csv", (1_700_000_100, 1_700_000_100))
+    root = f"{scratch}/refresh"
+    report = {os.path.basename(r["file_path"]): r for r in csv_folder_refresh(spark, landing, root).collect()}
+    assert report["a.csv"]["accepted"] and report["a.csv"]["sales"] == 6 and report["a.csv"]["rows"] == 7
+    assert not report["b.csv"]["accepted"] and report["b.csv"]["missing"] == "sku"
+    # A restart finds nothing new to do.
+    assert csv_folder_refresh(spark, landing, root).count() == 2

@@ -37,3 +37,11 @@ def read_star(spark: SparkSession, warehouse: str, register: bool = True) -> dic
         for name, frame in frames.items():
             frame.createOrReplaceTempView(name)
     return frames
+
+
+def publish_catalog_tables(tables: dict[str, DataFrame], database: str | None = None, if_exists: str = "replace") -> None:
+    """Save the star's tables as catalog tables, dimensions first and the fact last."""
+    order = [t for t in STAR_TABLES if t in tables]
+    for name in order:
+        full = f"{database}.{name}" if database else name
+        tables[name].write.mode(WRITE_MODES[if_exists]).saveAsTable(full)
