@@ -1,24 +1,24 @@
-"""Each report equals its reference SQL (DuckDB) over the same input tables."""
+"""Each report equals its DuckDB SQL over the same input tables."""
 
 import pytest
 
 from tabular import duck, rows
 from tillstar import jobs
-from tillstar.plans.sql import available, reference_sql
+from tillstar.plans.sql import available, duckdb_sql
 
 NAMES = available()
 
 
 def check(spark, tables_dir, name):
     got = getattr(jobs, f"run_{name}")(spark, tables_dir).toPandas()
-    want = duck(tables_dir, reference_sql(name))
+    want = duck(tables_dir, duckdb_sql(name))
     cols = list(got.columns)
     assert sorted(cols) == sorted(want.columns)
     assert rows(got, cols) == rows(want, cols)
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_report_matches_reference_sql(spark, small_dir, name):
+def test_report_matches_duckdb_sql(spark, small_dir, name):
     check(spark, small_dir, name)
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each report returns, for tests.
+"""DuckDB SQL stating what each report returns, for tests.
 
 Each ``<name>.sql`` file is a query over the star, which ``star_from_extract.sql``
 builds from the raw ``pos_extract`` view as common table expressions. A query
@@ -15,7 +15,7 @@ def _text(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of the reports that have reference SQL."""
+    """Names of the reports that have DuckDB SQL."""
     return sorted(
         p.name[:-4]
         for p in resources.files(__package__).iterdir()
@@ -23,7 +23,7 @@ def available() -> list[str]:
     )
 
 
-def reference_sql(name: str) -> str:
+def duckdb_sql(name: str) -> str:
     """Full DuckDB text of a report: the star's CTEs followed by the report's query."""
     prefix = _text("star_from_extract").rstrip()
     tail = _text(name).strip()
