@@ -78,3 +78,18 @@ def test_refresh_twice_publishes_identical_tables(spark, scratch):
     for name, df in first.tables.items():
         assert df.exceptAll(second.tables[name]).count() == 0
         assert second.tables[name].exceptAll(df).count() == 0
+
+
+def test_empty_and_single_line_extracts(spark, scratch):
+    from tillstar.schema import POS, RAW_COLUMNS
+
+    schema = ", ".join([f"{POS} long"] + [f"{c} string" for c in RAW_COLUMNS])
+    empty = spark.createDataFrame([], schema)
+    result = full_refresh(empty, f"{scratch}/s0", f"{scratch}/w0")
+    assert result.counts == {"rows": 0, "customers": 0, "stores": 0, "products": 0, "transactions": 0, "sales": 0}
+    # Made-up single line with every field null.
+    one = spark.createDataFrame([(42,) + (None,) * len(RAW_COLUMNS)], schema)
+    result = full_refresh(one, f"{scratch}/s1", f"{scratch}/w1")
+    assert result.counts == {"rows": 1, "customers": 1, "stores": 1, "products": 1, "transactions": 1, "sales": 1}
+    assert tuple(result.tables["sales"].first()) == (1, 1, 1, 1, 1, None, None, None, None)
+    assert tuple(result.tables["customers"].first())[1:3] == ("unknown", "unknown")

@@ -39,14 +39,18 @@ def build_dimension(lines: DataFrame, attrs: list[str], key: str, pos_col: str)
     return Dimension(keyed.select(key, *attrs), key, attrs, rows)
 
 
+_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+
+
 def broadcast_limit(spark) -> int:
-    """Byte limit under which a dimension is broadcast to the lookup."""
-    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    try:
-        limit = int(str(raw).lower().rstrip("b"))
-    except ValueError:
-        limit = 10 * 1024 * 1024
-    return limit
+    """Byte limit under which a dimension is broadcast to the lookup (-1 turns broadcasting off)."""
+    import re
+
+    raw = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")).strip().lower()
+    m = re.fullmatch(r"(-?[0-9]+)\s*([a-z]*)", raw)
+    if not m or m.group(2) not in _UNITS:
+        return 10 << 20
+    return int(m.group(1)) * _UNITS[m.group(2)]
 
 
 def attach_key(lines: DataFrame, dim: Dimension, drop_attrs: bool = True) -> DataFrame:
@@ -58,7 +62,7 @@ def attach_key(lines: DataFrame, dim: Dimension, drop_attrs: bool = True) -> Dat
     """
     renamed = dim.frame.select(dim.key, *[F.col(a).alias(f"_d_{a}") for a in dim.attrs])
     limit = broadcast_limit(lines.sparkSession)
-    if 0 <= dim.estimated_bytes() <= limit:
+    if limit >= 0 and dim.estimated_bytes() <= limit:
         renamed = F.broadcast(renamed)
     cond = reduce(lambda x, y: x & y, [lines[a].eqNullSafe(renamed[f"_d_{a}"]) for a in dim.attrs])
     joined = lines.join(renamed, cond, "left").drop(*[f"_d_{a}" for a in dim.attrs])
