@@ -75,34 +75,42 @@ def run_stage_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_dedupe_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First position and copy count of each distinct raw line, as the load removes repeats before cleaning."""
     return dedupe_raw_lines(stage_lines(extract(spark, tables_dir))).select(f"first_{POS}", "copies")
 
 
 def run_measure_type_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw column: present values, values that are not plain numbers, and the type a load would infer."""
     return Q.measure_type_inference(stage_lines(extract(spark, tables_dir)))
 
 
 def run_raw_measure_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, spread, extremes and quartiles of the numbers in each raw measure column."""
     return Q.raw_measure_profile(stage_lines(extract(spark, tables_dir)))
 
 
 def run_column_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, blank and unparseable values per raw column over every line."""
     return Q.column_quality_report(extract(spark, tables_dir))
 
 
 def run_file_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, repeats of earlier lines and unparseable dates and numbers per delivery."""
     return Q.file_quality_report(table(spark, tables_dir, "extract_files"), staged(spark, tables_dir))
 
 
 def run_late_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines arrived each number of days after their sale date."""
     return Q.late_line_report(table(spark, tables_dir, "extract_files"), staged(spark, tables_dir))
 
 
 def run_redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File names delivered more than once and whether the deliveries carry the same lines."""
     return Q.redelivered_files(table(spark, tables_dir, "extract_files"), staged(spark, tables_dir))
 
 
 def run_validate_extract_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing and extra header names per delivery and whether it may be loaded."""
     return validate_headers(table(spark, tables_dir, "extract_files"))
 
 
@@ -110,6 +118,7 @@ def run_validate_extract_headers(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def run_clean_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned lines behind the published star."""
     return star_lines(published(spark, tables_dir).star)
 
 
@@ -121,22 +130,27 @@ def run_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_customer_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published customers table."""
     return _tables(spark, tables_dir)["customers"]
 
 
 def run_store_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published stores table."""
     return _tables(spark, tables_dir)["stores"]
 
 
 def run_product_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published products table."""
     return _tables(spark, tables_dir)["products"]
 
 
 def run_transaction_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published transactions table."""
     return _tables(spark, tables_dir)["transactions"]
 
 
 def run_sales_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published sales table."""
     return _tables(spark, tables_dir)["sales"]
 
 
@@ -153,144 +167,175 @@ def run_quarantine_unusable_lines(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def run_region_category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and net revenue per store region and category, largest first."""
     t = _tables(spark, tables_dir)
     return A.region_category_revenue(t["sales"], t["stores"], t["products"])
 
 
 def run_daily_store_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily lines, units and net revenue per store name."""
     t = _tables(spark, tables_dir)
     return A.daily_store_revenue(t["sales"], t["stores"], t["transactions"])
 
 
 def run_monthly_region_category_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month, region and category revenue with subtotals and a grand total."""
     t = _tables(spark, tables_dir)
     return A.monthly_region_category_rollup(t["sales"], t["stores"], t["products"], t["transactions"])
 
 
 def run_refund_rate_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of refund lines and refunded value per store name."""
     t = _tables(spark, tables_dir)
     return A.refund_rate_by_store(t["sales"], t["stores"], t["transactions"])
 
 
 def run_top_products_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five SKUs with the highest net revenue in each category."""
     t = _tables(spark, tables_dir)
     return A.top_products_per_category(t["sales"], t["products"])
 
 
 def run_basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions by number of sales lines."""
     return A.basket_size_distribution(_tables(spark, tables_dir)["sales"])
 
 
 def run_customer_purchase_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last purchase, lines, baskets, stores and spend per customer email."""
     t = _tables(spark, tables_dir)
     return A.customer_purchase_summary(t["sales"], t["customers"], t["stores"], t["transactions"])
 
 
 def run_cashier_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions, lines, revenue and refund lines per store and cashier."""
     t = _tables(spark, tables_dir)
     return A.cashier_activity(t["sales"], t["stores"], t["transactions"])
 
 
 def run_payment_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly count and share of transactions per payment method."""
     return A.payment_mix_by_month(_tables(spark, tables_dir)["transactions"])
 
 
 def run_product_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units, revenue and gross margin per SKU."""
     t = _tables(spark, tables_dir)
     return A.product_margin(t["sales"], t["products"])
 
 
 def run_sku_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each price of a multi-price SKU was first and last seen."""
     t = _tables(spark, tables_dir)
     return A.sku_price_history(t["sales"], t["products"], t["transactions"])
 
 
 def run_weekly_store_sku_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly units and revenue per store and SKU."""
     t = _tables(spark, tables_dir)
     return A.weekly_store_sku_units(t["sales"], t["stores"], t["products"], t["transactions"])
 
 
 def run_hourly_sales_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Timed transactions and gross amount by weekday and hour."""
     return A.hourly_sales_profile(_tables(spark, tables_dir)["transactions"])
 
 
 def run_refund_original_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each refund line matched to the latest earlier sale of its SKU to its email."""
     t = _tables(spark, tables_dir)
     return A.refund_original_sale(t["sales"], t["customers"], t["products"], t["transactions"])
 
 
 def run_monthly_new_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer, store and product members by month of first dated sale."""
     t = _tables(spark, tables_dir)
     return A.monthly_new_members(t["sales"], t["transactions"])
 
 
 def run_low_stock_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store and SKU pairs whose latest stock reading is at or below the threshold."""
     t = _tables(spark, tables_dir)
     return A.low_stock_latest(t["sales"], t["stores"], t["products"], t["transactions"])
 
 
 def run_customer_tier_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Emails whose members carry more than one loyalty tier."""
     return A.customer_tier_changes(_tables(spark, tables_dir)["customers"])
 
 
 def run_store_manager_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores seen under several managers, with first and last sighting of each."""
     t = _tables(spark, tables_dir)
     return A.store_manager_changes(t["sales"], t["stores"], t["transactions"])
 
 
 def run_customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active emails per first-purchase cohort and month since."""
     t = _tables(spark, tables_dir)
     return A.customer_cohort_retention(t["sales"], t["customers"], t["transactions"])
 
 
 def run_cross_store_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Emails that bought at two or more stores, with their main store."""
     t = _tables(spark, tables_dir)
     return A.cross_store_customers(t["sales"], t["customers"], t["stores"])
 
 
 def run_reorder_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines at or below the reorder threshold, marked out or low."""
     return A.reorder_alerts(_tables(spark, tables_dir)["sales"])
 
 
 def run_dearer_prices_same_sku(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product members with the members of the same SKU at a higher price."""
     return A.dearer_prices_same_sku(_tables(spark, tables_dir)["products"])
 
 
 def run_customers_without_refund(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer members never on a line of a refund transaction."""
     t = _tables(spark, tables_dir)
     return A.customers_without_refund(t["customers"], t["sales"], t["transactions"])
 
 
 def run_tier_buyers_and_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct buyers and returned lines per loyalty tier."""
     t = _tables(spark, tables_dir)
     return A.tier_buyers_and_returns(t["sales"], t["customers"])
 
 
 def run_product_stock_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount rank, previous stock reading and recent quantity per line within its product."""
     return A.product_stock_movement(_tables(spark, tables_dir)["sales"])
 
 
 def run_largest_lines_second_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The second page of ten of the largest lines by amount."""
     return A.largest_lines_second_page(_tables(spark, tables_dir)["sales"])
 
 
 def run_store_customer_set_ops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers of store 1 or 2 with a return, less bulk buyers at store 3."""
     return A.store_customer_set_ops(_tables(spark, tables_dir)["sales"])
 
 
 def run_transaction_scalar_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment code, sale year and gross amount per transaction."""
     return A.transaction_scalar_functions(_tables(spark, tables_dir)["transactions"])
 
 
 def run_busy_stores_above_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores with more lines than the average store."""
     return A.busy_stores_above_average(_tables(spark, tables_dir)["sales"])
 
 
 def run_table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first ten customers by key, as a table preview."""
     return A.table_preview(_tables(spark, tables_dir)["customers"], "customer_id", 10)
 
 
 def run_result_as_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The transactions table rendered as display text."""
     return A.result_as_text(_tables(spark, tables_dir)["transactions"])
 
 
@@ -298,14 +343,17 @@ def run_result_as_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_sql_request_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read-only rule verdict and reason per submitted SQL text."""
     return G.sql_request_gate(table(spark, tables_dir, "sql_requests"))
 
 
 def run_sql_request_rejections_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected requests, their share and the activity span per user."""
     return G.sql_request_rejections_by_user(table(spark, tables_dir, "sql_requests"))
 
 
 def run_repeated_sql_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trimmed SQL texts submitted at least twice, with users and verdict."""
     return G.repeated_sql_texts(table(spark, tables_dir, "sql_requests"))
 
 
@@ -320,11 +368,13 @@ def run_run_accepted_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_star_roundtrip_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense keys, resolving foreign keys, row counts, round trip and unique members of the star."""
     result = published(spark, tables_dir)
     return star_roundtrip_check(spark, result.tables, star_lines(result.star))
 
 
 def run_approx_distinct_customers_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact lines and approximate distinct customer emails per store."""
     t = _tables(spark, tables_dir)
     lines = t["sales"].select("customer_id", "store_id").join(t["customers"].select("customer_id", "customer_email"), "customer_id", "left").join(
         t["stores"].select("store_id", "store_name"), "store_id", "left"
@@ -333,22 +383,26 @@ def run_approx_distinct_customers_by_store(spark: SparkSession, tables_dir: str)
 
 
 def run_approx_line_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of line amount per category."""
     t = _tables(spark, tables_dir)
     lines = t["sales"].select("product_id", "line_amount").join(t["products"].select("product_id", "category"), "product_id", "left")
     return approx_quantiles_by(lines, ["category"], "line_amount", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
 
 def run_approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SKUs on at least one percent of the sales lines."""
     t = _tables(spark, tables_dir)
     lines = t["sales"].select("product_id").join(t["products"].select("product_id", "sku"), "product_id", "left")
     return frequent_items(lines, "sku", 0.01)
 
 
 def run_customer_identity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person id and group size per customer member, linking shared emails and phones."""
     return customer_identity_resolution(_tables(spark, tables_dir)["customers"])
 
 
 def run_weekly_units_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-week units per store and SKU from the recent weekly series."""
     t = _tables(spark, tables_dir)
     return weekly_units_forecast(t["sales"], t["stores"], t["products"], t["transactions"])
 
@@ -385,16 +439,19 @@ def run_append_files_to_star(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_stream_hourly_store_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the extract lines; hourly net revenue per store, late lines updating their hour."""
     return stream_hourly_store_revenue(spark, _lines_glob(tables_dir), scratch_path(spark, "hourly"))
 
 
 def run_stream_running_store_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the extract lines; running per-store totals after each delivery."""
     return stream_running_store_totals(
         spark, _lines_glob(tables_dir), table(spark, tables_dir, "extract_files"), scratch_path(spark, "running")
     )
 
 
 def run_stream_new_customers_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the extract lines; first-seen and seen emails per delivery."""
     return stream_new_customers_per_file(
         spark, _lines_glob(tables_dir), table(spark, tables_dir, "extract_files"), scratch_path(spark, "new-emails")
     )
