@@ -41,8 +41,8 @@ def test_missing_columns_fail_up_front(spark):
 
 def test_staging_keeps_every_line(spark, small_dir, scratch):
     raw = spark.read.parquet(f"{small_dir}/pos_extract.parquet")
-    back = write_staging(stage_lines(raw), f"{scratch}/staging")
-    assert back.count() == raw.count()
+    back, rows = write_staging(stage_lines(raw), f"{scratch}/staging")
+    assert back.count() == raw.count() == rows
     assert back.where(F.col("qty") == "N/A").count() == 0
 
 

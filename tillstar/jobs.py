@@ -71,7 +71,8 @@ def _tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 def run_stage_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the staging copy (replacing any previous one) and return it as read back."""
-    return write_staging(stage_lines(extract(spark, tables_dir)), scratch_path(spark, "staging"))
+    staged, _ = write_staging(stage_lines(extract(spark, tables_dir)), scratch_path(spark, "staging"))
+    return staged
 
 
 def run_dedupe_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,8 +42,7 @@ def full_refresh(raw: DataFrame, staging_path: str, warehouse: str) -> RefreshRe
     """
     spark = raw.sparkSession
     started = time.monotonic()
-    staged = write_staging(stage_lines(raw), staging_path)
-    rows = staged.count()
+    staged, rows = write_staging(stage_lines(raw), staging_path)
     star = build_star(clean_extract(staged))
     written = publish_tables(star.tables(), warehouse)
     tables = read_star(spark, warehouse, register=True)

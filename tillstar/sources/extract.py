@@ -100,10 +100,10 @@ def stage_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def write_staging(staged: DataFrame, path: str) -> DataFrame:
+def write_staging(staged: DataFrame, path: str) -> tuple[DataFrame, int]:
     """Replace the staging copy at ``path`` and check its row count against the rows read.
 
-    Returns the staging table read back.
+    Returns the staging table read back and its row count.
     """
     from pyspark.sql import Observation
 
@@ -114,7 +114,7 @@ def write_staging(staged: DataFrame, path: str) -> DataFrame:
     stored = back.count()
     if stored != written:
         raise RuntimeError(f"staging copy holds {stored} rows but {written} were read")
-    return back
+    return back, int(stored)
 
 
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
