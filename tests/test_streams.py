@@ -152,3 +152,22 @@ def test_csv_landing_refreshes_once_per_file(spark, scratch):
     assert not report["b.csv"]["accepted"] and report["b.csv"]["missing"] == "sku"
     # A restart finds nothing new to do.
     assert csv_folder_refresh(spark, landing, root).count() == 2
+
+
+def test_hourly_revenue_survives_restart(spark, small_dir, scratch):
+    from tillstar.streaming.hourly_revenue import stream_hourly_store_revenue
+
+    _, paths = split_by_delivery(spark, small_dir, scratch)
+    files = landing_files(paths)
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    root = f"{scratch}/hourly"
+    # Later deliveries carry late lines for hours already reported; they must update those hours.
+    arrive(files[0], landing, 0)
+    stream_hourly_store_revenue(spark, landing, root)
+    for i, f in enumerate(files[1:], start=1):
+        arrive(f, landing, i)
+    resumed = stream_hourly_store_revenue(spark, landing, root).toPandas()
+    whole = jobs.run_stream_hourly_store_revenue(spark, small_dir).toPandas()
+    cols = list(whole.columns)
+    assert rows(resumed, cols) == rows(whole, cols)
