@@ -45,3 +45,23 @@ def test_star_does_not_depend_on_partition_count(spark, small_dir, scratch):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     for name in a:
         assert a[name].exceptAll(b[name]).count() == 0 and b[name].exceptAll(a[name]).count() == 0, name
+
+
+def test_star_without_broadcasts_splits_hot_members(spark, small_dir, scratch):
+    from tabular import duck, rows
+    from tillstar.plans.refresh import full_refresh
+    from tillstar.plans.sql import duckdb_sql
+
+    raw = spark.read.parquet(f"{small_dir}/pos_extract.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        # No dimension may be broadcast whole, so every lookup takes the hot/cold split.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        tables = full_refresh(raw, f"{scratch}/s", f"{scratch}/w").tables
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    for name, key in (("sales", "sale_id"), ("customers", "customer_id"), ("stores", "store_id")):
+        got = tables[name].toPandas()
+        want = duck(small_dir, duckdb_sql(f"{'sales_fact' if name == 'sales' else name[:-1] + '_dimension'}"))
+        cols = list(got.columns)
+        assert rows(got, cols) == rows(want, cols), name

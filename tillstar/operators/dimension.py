@@ -14,29 +14,49 @@ from tillstar.operators.keys import with_dense_key
 ASSUMED_BYTES_PER_ATTRIBUTE = 32
 
 
+# A member is hot when it carries at least this share of a partition's worth of lines;
+# there can be at most HOT_PER_PARTITION hot members per shuffle partition.
+HOT_PER_PARTITION = 4
+
+
 @dataclass
 class Dimension:
-    """A keyed dimension and its exact row count (known once keys are assigned)."""
+    """A keyed dimension, its exact row count, and how many lines each member carries."""
 
     frame: DataFrame
     key: str
     attrs: list[str]
     rows: int
+    member_lines: DataFrame | None = None
+    total_lines: int = 0
 
     def estimated_bytes(self) -> int:
         return self.rows * (8 + ASSUMED_BYTES_PER_ATTRIBUTE * len(self.attrs))
 
+    def hot_members(self, partitions: int) -> DataFrame | None:
+        """Members carrying at least 1/(HOT_PER_PARTITION * partitions) of the lines.
+
+        At most HOT_PER_PARTITION * partitions members can qualify, so the set has a
+        size bound whatever the data; None when the line counts are unknown.
+        """
+        if self.member_lines is None or self.total_lines <= 0:
+            return None
+        threshold = max(2, self.total_lines // (HOT_PER_PARTITION * max(1, partitions)))
+        return self.member_lines.where(F.col("_lines") >= threshold).select(self.key, *self.attrs)
+
 
-def build_dimension(lines: DataFrame, attrs: list[str], key: str, pos_col: str) -> Dimension:
+def build_dimension(lines: DataFrame, attrs: list[str], key: str, pos_col: str, total_lines: int = 0) -> Dimension:
     """Distinct ``attrs`` tuples of ``lines``, keyed 1..N by first appearance.
 
     A member is its whole attribute tuple, nulls equal. The distinct step is a
     partial-then-final aggregate, so a hot member (say, the walk-in customer on a
-    tenth of the lines) is combined map-side before the shuffle.
+    tenth of the lines) is combined map-side before the shuffle. The same
+    aggregate counts each member's lines, which the lookup uses to keep hot
+    members out of its shuffle.
     """
-    members = lines.groupBy(*attrs).agg(F.min(pos_col).alias("_first_pos"))
+    members = lines.groupBy(*attrs).agg(F.min(pos_col).alias("_first_pos"), F.count(F.lit(1)).alias("_lines"))
     keyed, rows = with_dense_key(members, "_first_pos", key)
-    return Dimension(keyed.select(key, *attrs), key, attrs, rows)
+    return Dimension(keyed.select(key, *attrs), key, attrs, rows, keyed.select(key, *attrs, "_lines"), total_lines)
 
 
 _UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
@@ -53,17 +73,36 @@ def broadcast_limit(spark) -> int:
     return int(m.group(1)) * _UNITS[m.group(2)]
 
 
+def _renamed(frame: DataFrame, dim: Dimension) -> DataFrame:
+    return frame.select(dim.key, *[F.col(a).alias(f"_d_{a}") for a in dim.attrs])
+
+
+def _lookup(lines: DataFrame, right: DataFrame, dim: Dimension) -> DataFrame:
+    cond = reduce(lambda x, y: x & y, [lines[a].eqNullSafe(right[f"_d_{a}"]) for a in dim.attrs])
+    return lines.join(right, cond, "left").drop(*[f"_d_{a}" for a in dim.attrs])
+
+
 def attach_key(lines: DataFrame, dim: Dimension, drop_attrs: bool = True) -> DataFrame:
     """Left-join ``lines`` to ``dim`` on every attribute, null equal to null, adding its key.
 
-    The dimension is broadcast only when its exact row count puts it under the
-    broadcast threshold; otherwise the join is left to a shuffle join, where
-    adaptive execution splits skewed keys.
+    The dimension is broadcast when its exact row count puts it under the
+    broadcast threshold. Otherwise the lookup is split: members carrying a large
+    share of the lines (a set with a size bound) are matched by a broadcast join,
+    and only the remaining lines go through the shuffle join, so a hot member
+    never lands whole in one task. Adaptive execution still splits any skew left.
     """
-    renamed = dim.frame.select(dim.key, *[F.col(a).alias(f"_d_{a}") for a in dim.attrs])
-    limit = broadcast_limit(lines.sparkSession)
+    spark = lines.sparkSession
+    limit = broadcast_limit(spark)
     if limit >= 0 and dim.estimated_bytes() <= limit:
-        renamed = F.broadcast(renamed)
-    cond = reduce(lambda x, y: x & y, [lines[a].eqNullSafe(renamed[f"_d_{a}"]) for a in dim.attrs])
-    joined = lines.join(renamed, cond, "left").drop(*[f"_d_{a}" for a in dim.attrs])
-    return joined.drop(*dim.attrs) if drop_attrs else joined
+        out = _lookup(lines, F.broadcast(_renamed(dim.frame, dim)), dim)
+    else:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        hot = dim.hot_members(partitions)
+        if hot is None or hot.limit(1).count() == 0:
+            out = _lookup(lines, _renamed(dim.frame, dim), dim)
+        else:
+            tagged = _lookup(lines, F.broadcast(_renamed(hot, dim)), dim)
+            hot_lines = tagged.where(F.col(dim.key).isNotNull())
+            cold_lines = tagged.where(F.col(dim.key).isNull()).drop(dim.key)
+            out = hot_lines.unionByName(_lookup(cold_lines, _renamed(dim.frame, dim), dim))
+    return out.drop(*dim.attrs) if drop_attrs else out

@@ -56,20 +56,20 @@ def key_lines(cleaned: DataFrame) -> tuple[DataFrame, int]:
         cleaned.unpersist()
 
 
-def customer_dimension(lines: DataFrame) -> Dimension:
-    return build_dimension(lines, CUSTOMER_ATTRS, "customer_id", POS)
+def customer_dimension(lines: DataFrame, total_lines: int = 0) -> Dimension:
+    return build_dimension(lines, CUSTOMER_ATTRS, "customer_id", POS, total_lines)
 
 
-def store_dimension(lines: DataFrame) -> Dimension:
-    return build_dimension(lines, STORE_ATTRS, "store_id", POS)
+def store_dimension(lines: DataFrame, total_lines: int = 0) -> Dimension:
+    return build_dimension(lines, STORE_ATTRS, "store_id", POS, total_lines)
 
 
-def product_dimension(lines: DataFrame) -> Dimension:
-    return build_dimension(lines, PRODUCT_ATTRS, "product_id", POS)
+def product_dimension(lines: DataFrame, total_lines: int = 0) -> Dimension:
+    return build_dimension(lines, PRODUCT_ATTRS, "product_id", POS, total_lines)
 
 
-def transaction_dimension(lines: DataFrame) -> Dimension:
-    return build_dimension(lines, TRANSACTION_ATTRS, "transaction_id", POS)
+def transaction_dimension(lines: DataFrame, total_lines: int = 0) -> Dimension:
+    return build_dimension(lines, TRANSACTION_ATTRS, "transaction_id", POS, total_lines)
 
 
 def sales_fact(lines: DataFrame, dims: list[Dimension]) -> DataFrame:
@@ -89,10 +89,10 @@ def sales_fact(lines: DataFrame, dims: list[Dimension]) -> DataFrame:
 def build_star(cleaned: DataFrame) -> Star:
     """Build the four dimensions and the fact from cleaned lines."""
     lines, n = key_lines(cleaned)
-    customers = customer_dimension(lines)
-    stores = store_dimension(lines)
-    products = product_dimension(lines)
-    transactions = transaction_dimension(lines)
+    customers = customer_dimension(lines, n)
+    stores = store_dimension(lines, n)
+    products = product_dimension(lines, n)
+    transactions = transaction_dimension(lines, n)
     sales = sales_fact(lines, [transactions, customers, stores, products])
     return Star(customers, stores, products, transactions, sales, lines, n)
 
