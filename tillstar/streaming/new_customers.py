@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tillstar.functions.nulls import null_tokens_to_null
 from tillstar.functions.text import strip_edges
 from tillstar.streaming.sources import run_to_end, stream_parquet
-from tillstar.streaming.state import read_output, read_table, write_batch, commit_batch
+from tillstar.streaming.state import commit_batch, read_output, read_table, unseen, write_batch
 
 SEEN = T.StructType([T.StructField("customer_email", T.StringType())])
 OUT = T.StructType(
@@ -33,7 +33,7 @@ def new_emails_batch(spark: SparkSession, lines: DataFrame, deliveries: DataFram
         .agg(F.min("_order").alias("_first"))
     )
     seen = read_table(spark, root, "seen", SEEN, before=batch_id)
-    fresh = emails.join(seen, "customer_email", "left_anti")
+    fresh = unseen(emails, seen, ["customer_email"])
     fresh = fresh.persist()
     per_file = fresh.groupBy(F.col("_first.file_id").alias("file_id")).agg(F.count(F.lit(1)).alias("_new"))
     prior = seen.count()

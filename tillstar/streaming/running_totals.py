@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,7 +11,7 @@ from tillstar.functions.nulls import null_tokens_to_null
 from tillstar.functions.text import strip_edges
 from tillstar.schema import RAW_COLUMNS
 from tillstar.streaming.sources import run_to_end, stream_parquet
-from tillstar.streaming.state import commit_batch, read_output, read_table, write_batch
+from tillstar.streaming.state import commit_batch, read_output, read_table, unseen, write_batch
 
 SEEN = T.StructType([T.StructField(c, T.StringType()) for c in RAW_COLUMNS])
 INCREMENTS = T.StructType(
@@ -35,8 +33,7 @@ def running_totals_batch(spark: SparkSession, lines: DataFrame, deliveries: Data
     staged = lines.select("file_id", *[null_tokens_to_null(F.col(c)).alias(c) for c in RAW_COLUMNS]).join(order, "file_id", "left")
     firsts = staged.groupBy(*RAW_COLUMNS).agg(F.min("_order").alias("_first"))
     seen = read_table(spark, root, "seen", SEEN, before=batch_id)
-    cond = reduce(lambda a, b: a & b, [firsts[c].eqNullSafe(seen[c]) for c in RAW_COLUMNS])
-    fresh = firsts.join(seen, cond, "left_anti").persist()
+    fresh = unseen(firsts, seen, RAW_COLUMNS).persist()
     amount = parse_number(F.col("line_amount")).cast("decimal(18,2)")
     per_file = fresh.groupBy("_first", strip_edges(F.col("store_name")).alias("store_name")).agg(
         F.count(F.lit(1)).alias("_lines"), F.sum(amount).alias("_revenue")
