@@ -57,3 +57,25 @@ def test_catalog_tables_replace_and_append(spark, small_dir):
     assert spark.table("star_test.stores").count() == 2 * tables["stores"].count()
     publish_catalog_tables(tables, "star_test")
     assert spark.table("star_test.stores").count() == tables["stores"].count()
+
+
+def test_bucketed_tables_join_without_shuffle(spark, small_dir):
+    from tillstar.plans.analytics import daily_store_revenue
+    from tillstar.sources.warehouse import publish_catalog_tables
+
+    tables = jobs.published(spark, small_dir).tables
+    spark.sql("CREATE DATABASE IF NOT EXISTS star_bucketed")
+    publish_catalog_tables(tables, "star_bucketed", buckets=4)
+    sales, transactions = spark.table("star_bucketed.sales"), spark.table("star_bucketed.transactions")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = sales.join(transactions, "transaction_id")
+        text = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in text
+    assert "Exchange" not in text
+    report = daily_store_revenue(sales, spark.table("star_bucketed.stores"), transactions)
+    expected = daily_store_revenue(tables["sales"], tables["stores"], tables["transactions"])
+    assert report.exceptAll(expected).count() == 0 and expected.exceptAll(report).count() == 0

@@ -39,9 +39,23 @@ def read_star(spark: SparkSession, warehouse: str, register: bool = True) -> dic
     return frames
 
 
-def publish_catalog_tables(tables: dict[str, DataFrame], database: str | None = None, if_exists: str = "replace") -> None:
-    """Save the star's tables as catalog tables, dimensions first and the fact last."""
+# The two large tables of the star and the key most reports join them on.
+CO_LOCATED = {"sales": "transaction_id", "transactions": "transaction_id"}
+
+
+def publish_catalog_tables(
+    tables: dict[str, DataFrame], database: str | None = None, if_exists: str = "replace", buckets: int | None = None
+) -> None:
+    """Save the star's tables as catalog tables, dimensions first and the fact last.
+
+    With ``buckets``, sales and transactions are bucketed and sorted by
+    ``transaction_id`` into the same number of buckets, so joining them reads
+    matching buckets side by side without a shuffle.
+    """
     order = [t for t in STAR_TABLES if t in tables]
     for name in order:
         full = f"{database}.{name}" if database else name
-        tables[name].write.mode(WRITE_MODES[if_exists]).saveAsTable(full)
+        writer = tables[name].write.mode(WRITE_MODES[if_exists])
+        if buckets and name in CO_LOCATED:
+            writer = writer.bucketBy(buckets, CO_LOCATED[name]).sortBy(CO_LOCATED[name])
+        writer.saveAsTable(full)
