@@ -93,3 +93,19 @@ def test_empty_and_single_line_extracts(spark, scratch):
     assert result.counts == {"rows": 1, "customers": 1, "stores": 1, "products": 1, "transactions": 1, "sales": 1}
     assert tuple(result.tables["sales"].first()) == (1, 1, 1, 1, 1, None, None, None, None)
     assert tuple(result.tables["customers"].first())[1:3] == ("unknown", "unknown")
+
+
+def test_csv_positions_follow_file_then_line_order(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/many")
+    header = GOLDEN_CSV.split("\n")[0]
+    body = GOLDEN_CSV.strip("\n").split("\n")[1:]
+    # Made-up deliveries: three files whose lines must keep file order, then line order.
+    for name, lines in (("a.csv", body[:2]), ("b.csv", body[2:5]), ("c.csv", body[5:])):
+        with open(f"{scratch}/many/{name}", "w", encoding="utf-8") as fh:
+            fh.write("\n".join([header] + lines) + "\n")
+    raw = read_extract_csv(spark, f"{scratch}/many")
+    ordered = [r["transaction_date"] + "|" + r["qty"] for r in raw.orderBy("src_pos").collect()]
+    assert ordered == [line.split(",")[0] + "|" + line.split(",")[-4] for line in body]
+    assert raw.select("src_pos").distinct().count() == len(body)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.nulls import null_tokens_to_null
 from tillstar.schema import POS, RAW_COLUMNS
+from tillstar.session import materialize
 
 
 class MissingColumnsError(ValueError):
@@ -69,14 +70,16 @@ def read_extract_csv(
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mid"),
     )
-    # One row per (file, split): bounded by the number of input splits.
+    # One row per (file, split): a table that grows with the number of input splits.
     splits = tagged.select("_file", "_block").distinct()
-    ranks = splits.select(
-        "_file",
-        "_block",
-        F.dense_rank().over(_split_order()).cast("long").alias("_split_rank"),
+    ranks = materialize(
+        splits.select("_file", "_block", F.dense_rank().over(_split_order()).cast("long").alias("_split_rank"))
     )
-    with_pos = tagged.join(F.broadcast(ranks), ["_file", "_block"])
+    # Broadcast the split ranks only while their measured size fits the threshold.
+    limit = _broadcast_limit(spark)
+    n_splits = ranks.count()
+    right = F.broadcast(ranks) if 0 <= n_splits * 256 <= limit else ranks
+    with_pos = tagged.join(right, ["_file", "_block"])
     pos = (F.shiftleft(F.col("_split_rank"), 33) + F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))).alias(POS)
     return with_pos.select(pos, *[c for c in raw.columns])
 
@@ -84,9 +87,17 @@ def read_extract_csv(
 def _split_order():
     from pyspark.sql import Window
 
+    # One row per input split, so this single-partition window is bounded by the
+    # split count, not by the lines.
     return Window.orderBy("_file", "_block")
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    from tillstar.operators.dimension import broadcast_limit
+
+    return broadcast_limit(spark)
+
+
 def stage_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The staging view of an extract: position plus 29 text columns, null tokens as null.
 
