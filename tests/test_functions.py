@@ -103,3 +103,22 @@ def test_sql_gate(spark):
         with pytest.raises(RejectedQuery):
             check_query(bad)
     assert check_query("  select 1 ") == "select 1"
+
+
+def test_result_as_text_forms(spark):
+    import datetime as dt
+
+    from tillstar.plans.analytics import result_as_text
+
+    df = spark.createDataFrame(
+        [(1, 50.0, dt.datetime(2024, 1, 2, 3, 4, 5)), (2, -12.5, None), (3, 1e7, dt.datetime(2024, 1, 2)), (4, 0.0009, None), (5, None, None)],
+        "id long, amount double, at timestamp_ntz",
+    )
+    got = [tuple(r) for r in result_as_text(df).orderBy("id").collect()]
+    assert got == [
+        ("1", "50.0", "2024-01-02 03:04:05"),
+        ("2", "-12.5", None),
+        ("3", "1.0E7", "2024-01-02 00:00:00"),
+        ("4", "9.0E-4", None),
+        ("5", None, None),
+    ]
