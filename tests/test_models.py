@@ -113,3 +113,20 @@ def test_forecast_is_weighted_mean_of_recent_weeks(spark):
     assert abs(row["forecast_units"] - (6.0 * 1 + 0 * 0.5 + 10.0 * 0.25) / norm) < 1e-9
     assert row["weeks_with_sales"] == 2
     assert row["last_week_units"] == 6.0
+
+
+def test_roundtrip_check_catches_a_broken_star(spark, small_dir):
+    from tillstar.plans.checks import star_roundtrip_check
+    from tillstar.plans.star import star_lines
+
+    result = jobs.published(spark, small_dir)
+    tables = dict(result.tables)
+    # Made-up damage: one sale loses its store key and one customer key is duplicated.
+    tables["sales"] = tables["sales"].withColumn("store_id", F.when(F.col("sale_id") == 1, None).otherwise(F.col("store_id")))
+    tables["customers"] = tables["customers"].unionByName(tables["customers"].where("customer_id = 1"))
+    checks = {r["check_name"]: r["failures"] for r in star_roundtrip_check(spark, tables, star_lines(result.star)).collect()}
+    assert checks["fact_keys_resolve"] == 1
+    assert checks["keys_dense"] >= 1
+    assert checks["members_unique"] == 1
+    assert checks["roundtrip"] >= 1
+    assert checks["row_counts"] == 0

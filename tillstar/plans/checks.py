@@ -18,8 +18,9 @@ def key_failures(table: DataFrame, key: str) -> int:
     n, distinct, nulls = table.agg(
         F.count(F.lit(1)), F.count_distinct(key), F.count_if(F.col(key).isNull())
     ).first()
+    repeated = (n - nulls) - distinct
     outside = table.where((F.col(key) < 1) | (F.col(key) > F.lit(n))).count()
-    return int((n - nulls - distinct) + nulls + outside)
+    return int(repeated + nulls + outside)
 
 
 def dangling_keys(sales: DataFrame, dims: dict[str, DataFrame]) -> int:
