@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from tillstar.session import materialize
 
 
-def with_prefix_sum(df: DataFrame, order_cols: list[str], weight: str, out: str) -> DataFrame:
+def with_prefix_sum(df: DataFrame, order_cols: list, weight: str, out: str) -> DataFrame:
     """Add ``out``: the sum of ``weight`` over all rows before each row in ``order_cols`` order.
 
     Rows are range-partitioned on the order and materialised (the sampled bounds
     must not change between uses); each partition's total, one small row per
     partition, gives its offset, and a window within each partition adds the rest.
-    ``order_cols`` must identify rows uniquely.
+    ``order_cols`` (names or sort-order columns) must identify rows uniquely.
     """
     ranged = (
         df.repartitionByRange(*order_cols)

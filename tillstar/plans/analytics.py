@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.ordered import with_preceding
+from tillstar.operators.quantiles import with_prefix_sum
 
 MONEY = "decimal(18,2)"
 
@@ -452,20 +453,21 @@ def tier_buyers_and_returns(sales: DataFrame, customers: DataFrame) -> DataFrame
 def product_stock_movement(sales: DataFrame, chunk: int | None = None) -> DataFrame:
     """Per line: amount rank within its product, previous stock reading and qty over the last three lines.
 
-    The rank needs only the distinct amounts of each product, so it is computed on
-    a (product, amount) count table and joined back. The previous reading and the
+    The rank needs only the distinct amounts of each product: it is a prefix sum
+    of line counts over a (product, amount) count table, computed across
+    range partitions, and joined back. The previous reading and the
     rolling sum need the two lines before each line of the product in sale order;
     those come from chunked row windows, so a product with a large share of the
     lines is spread over many tasks.
     """
     amounts = sales.groupBy("product_id", "line_amount").agg(F.count(F.lit(1)).alias("_n"))
-    higher = Window.partitionBy("product_id").orderBy(F.col("line_amount").desc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    ranks = amounts.select(
+    # Lines before each (product, amount) in (product, amount descending, nulls last) order.
+    before = with_prefix_sum(amounts, [F.col("product_id"), F.col("line_amount").desc_nulls_last()], "_n", "_before")
+    starts = before.groupBy(F.col("product_id").alias("_p")).agg(F.min("_before").alias("_start"))
+    ranks = before.join(starts, F.col("product_id") == F.col("_p")).select(
         "product_id",
         F.col("line_amount").alias("_amount"),
-        (F.coalesce(F.sum("_n").over(higher), F.lit(0)) + 1).cast("long").alias("amount_rank"),
+        (F.col("_before") - F.col("_start") + 1).cast("long").alias("amount_rank"),
     )
     lines = sales.select("sale_id", "product_id", "line_amount", "stock_on_hand", "qty")
     kwargs = {} if chunk is None else {"chunk": chunk}
