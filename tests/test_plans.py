@@ -70,3 +70,7 @@ def test_preview_filter_reaches_the_scan(spark, small_dir):
 def test_reports_read_only_needed_columns(spark, small_dir):
     text = plan(jobs.run_region_category_revenue(spark, small_dir))
     assert "ReadSchema: struct<store_id:bigint,product_id:bigint,line_amount:double>" in text
+
+
+def test_top_k_limits_rows_before_the_sort(spark, small_dir):
+    assert "WindowGroupLimit" in plan(jobs.run_top_products_per_category(spark, small_dir))
