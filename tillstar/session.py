@@ -18,10 +18,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if current is None:
         if not configured:
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a folder shared by all executors; "
-                "dense keys and published results are materialised there"
-            )
+            if not sc.master.startswith("local"):
+                raise RuntimeError(
+                    "set spark.checkpoint.dir to a folder shared by all executors; "
+                    "dense keys and published results are materialised there"
+                )
+            # A single-machine session has no shared storage to name: use a fresh folder of its own.
+            import tempfile
+
+            configured = tempfile.mkdtemp(prefix="tillstar-checkpoints-")
+            spark.conf.set("spark.checkpoint.dir", configured)
         sc.setCheckpointDir(configured)
     return configured or sc.getCheckpointDir()
 
