@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyarrow import fs
 
 #: Entries that a map task gathers before it combines and sends them.
-FLUSH_ENTRIES = 3_000_000
+FLUSH_ENTRIES = 1_500_000
 
 Arrays = dict[str, np.ndarray]
 
