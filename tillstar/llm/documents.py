@@ -23,3 +23,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sample_about(df: DataFrame, rows: int, key: str) -> DataFrame:
+    """About ``rows`` rows of ``df``, or all if it has fewer; which ones depends on their ``key`` alone."""
+    share = min(1.0, rows / max(df.count(), 1))
+    return df.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(share * (1 << 30)))
