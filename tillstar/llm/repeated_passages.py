@@ -62,7 +62,8 @@ def _anchored(block: Block, length: int) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(inside & np.append(True, differs | ~inside[:-1]))
     last = np.flatnonzero(inside & np.append(differs | ~inside[1:], True))
     row = np.searchsorted(block.starts, first, "right") - 1
-    return codes[anchor[first].astype(np.int64)], block.hashes(first, last + length), first, last, row
+    # The smallest hashes all begin with zeros; mixed again, they spread over the buckets.
+    return mix(codes[anchor[first].astype(np.int64)]), block.hashes(first, last + length), first, last, row
 
 
 def _texts_of(batch: pa.RecordBatch, block: Block) -> tuple[np.ndarray, np.ndarray]:
