@@ -132,7 +132,10 @@ def _repeats(texts: DataFrame, length: int, anchors: HashArrays, folder: str, bu
 
     def send(part):
         first, later = _split_first(part)
-        yield pack(bucket_of(first["code"], buckets), first)
+        # In the order of texts, the entries' places compress well.
+        bucket = bucket_of(first["code"], buckets)
+        order = np.lexsort((first["at"], first["doc"], bucket))
+        yield pack(bucket[order], {k: v[order] for k, v in first.items()})
         if later := sent(later, buckets):
             yield later
 
