@@ -99,16 +99,19 @@ def test_forecast_is_weighted_mean_of_recent_weeks(spark):
     # Made-up weekly sales of one store and SKU: units 10, 0 (no sale), 4 in the last three weeks.
     d = dt.datetime
     sales = spark.createDataFrame(
-        [(1, 1, 1, 1, 10.0, 10.0), (2, 2, 1, 1, 4.0, 4.0), (3, 3, 1, 1, 2.0, 2.0)],
+        [(1, 1, 1, 1, 10.0, 10.0), (2, 2, 1, 1, 4.0, 4.0), (3, 3, 1, 1, 2.0, 2.0), (4, 4, 1, 2, 8.0, 8.0)],
         "sale_id long, transaction_id long, store_id long, product_id long, qty double, line_amount double",
     )
     transactions = spark.createDataFrame(
-        [(1, d(2024, 1, 1, 10)), (2, d(2024, 1, 15, 9)), (3, d(2024, 1, 17, 9))], "transaction_id long, transaction_date timestamp_ntz"
+        [(1, d(2024, 1, 1, 10)), (2, d(2024, 1, 15, 9)), (3, d(2024, 1, 17, 9)), (4, d(2023, 8, 28, 9))], "transaction_id long, transaction_date timestamp_ntz"
     )
     stores = spark.createDataFrame([(1, "S")], "store_id long, store_name string")
-    products = spark.createDataFrame([(1, "K")], "product_id long, sku string")
-    row = weekly_units_forecast(sales, stores, products, transactions, smoothing=0.5, lookback_weeks=4).first()
-    norm = 1 + 0.5 + 0.25 + 0.125
+    products = spark.createDataFrame([(1, "K"), (2, "OLD")], "product_id long, sku string")
+    found = {r["sku"]: r for r in weekly_units_forecast(sales, stores, products, transactions, smoothing=0.5).collect()}
+    row = found["K"]
+    norm = sum(0.5**k for k in range(21))
+    # The other product was last sold 20 weeks before the latest week.
+    assert abs(found["OLD"]["forecast_units"] - 8.0 * 0.5**20 / norm) < 1e-12 and found["OLD"]["trailing_4w_mean"] == 0
     assert row["forecast_week"] == dt.date(2024, 1, 22)
     assert abs(row["forecast_units"] - (6.0 * 1 + 0 * 0.5 + 10.0 * 0.25) / norm) < 1e-9
     assert row["weeks_with_sales"] == 2

@@ -359,7 +359,7 @@ def run_repeated_sql_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_run_accepted_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every accepted request run against the published star; one row per result row (or error)."""
+    """Every accepted request run against the published star: its columns and row count or error, and its rows."""
     result = published(spark, tables_dir)
     read_star(spark, result.warehouse, register=True)
     return G.run_accepted_requests(spark, table(spark, tables_dir, "sql_requests"), scratch_path(spark, "sql-results"))

@@ -19,7 +19,7 @@ def link_by_shared_value(members: DataFrame, id_col: str, value_col: str) -> Dat
     return keyed.join(anchor, value_col).where(F.col(id_col) != F.col("dst")).select(F.col(id_col).alias("src"), "dst")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, id_col: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, id_col: str) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     Each round takes for every node the minimum label over itself and its
@@ -30,7 +30,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, id_col: str, max_ro
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = materialize(both)
     labels = materialize(nodes.select(F.col(id_col).alias("id"), F.col(id_col).alias("label")))
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels.withColumnRenamed("id", "dst"), "dst").select(F.col("src").alias("id"), "label")
         best = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
         hop = best.alias("a").join(best.alias("b"), F.col("a.label") == F.col("b.id"), "left").select(
@@ -41,6 +41,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, id_col: str, max_ro
         labels = hop
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     return labels.select(F.col("id").alias(id_col), F.col("label").alias("component"))

@@ -11,16 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions.numbers import exact_sum
 from tillstar.operators.ordered import with_preceding
 from tillstar.operators.quantiles import with_prefix_sum
 
-MONEY = "decimal(18,2)"
-
-
 def money_sum(c: Column | str, zero_when_empty: bool = False) -> Column:
-    """Exact sum of two-decimal amounts, as a double; nulls ignored."""
-    col = F.col(c) if isinstance(c, str) else c
-    total = F.sum(col.cast(MONEY)).cast("double")
+    """Exact sum of two-decimal amounts, as a double; nulls ignored. See ``functions.numbers.exact_sum``."""
+    total = exact_sum(F.col(c) if isinstance(c, str) else c)
     return F.coalesce(total, F.lit(0.0)) if zero_when_empty else total
 
 
@@ -174,13 +171,13 @@ def product_margin(sales: DataFrame, products: DataFrame) -> DataFrame:
         products=products.select("product_id", "sku", "cost_price"),
     ).where(F.col("sku").isNotNull())
     usable = F.col("qty").isNotNull() & F.col("line_amount").isNotNull() & F.col("cost_price").isNotNull()
-    amount = F.col("line_amount").cast("decimal(20,4)")
-    cost = F.col("qty").cast("decimal(20,4)") * F.col("cost_price").cast("decimal(20,4)")
+    amount = F.col("line_amount")
+    cost = F.col("qty") * F.col("cost_price")
     out = lines.groupBy("sku").agg(
         F.sum("qty").alias("units"),
         money_sum("line_amount").alias("revenue"),
-        F.sum(F.when(usable, amount - cost)).alias("_margin"),
-        F.sum(F.when(usable, amount)).alias("_base"),
+        exact_sum(F.when(usable, amount - cost), 6).alias("_margin"),
+        exact_sum(F.when(usable, amount), 6).alias("_base"),
     )
     margin = F.col("_margin").cast("double")
     share = F.when(F.col("_base") != 0, (F.col("_margin") / F.col("_base")).cast("double"))
@@ -261,17 +258,15 @@ def refund_original_sale(sales: DataFrame, customers: DataFrame, products: DataF
     key = ["customer_email", "sku"]
     sale = F.struct(F.col("transaction_date").alias("d"), F.col("sale_id").alias("id"))
     daily = keyed.where(F.col("_is_refund") == 0).groupBy(*key, "_day").agg(F.max_by(sale, sale).alias("_last"))
-    # One row per (email, SKU, day with a sale): the window runs over days, not lines.
-    before_day = Window.partitionBy(*key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carry = daily.select(*key, "_day", F.last("_last", ignorenulls=True).over(before_day).alias("_carry_prev"), "_last")
-    # The carry for a refund day is the last sale of any earlier day, whether or not that day had sales.
+    # The carry for a refund day is the last sale of any earlier day, so its mark stands before the day's own sales.
+    # One row per (email, SKU, day): the window runs over days, not lines.
     refund_days = keyed.where(F.col("_is_refund") == 1).select(*key, "_day").distinct()
-    marks = refund_days.select(*key, "_day", F.lit(None).cast(daily.schema["_last"].dataType).alias("_last"), F.lit(1).alias("_m"))
-    days = carry.select(*key, "_day", "_last", F.lit(0).alias("_m")).unionByName(marks)
+    marks = refund_days.select(*key, "_day", F.lit(None).cast(daily.schema["_last"].dataType).alias("_last"), F.lit(0).alias("_m"))
+    days = daily.select(*key, "_day", "_last", F.lit(1).alias("_m")).unionByName(marks)
     upto = Window.partitionBy(*key).orderBy("_day", "_m").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         days.withColumn("_carry", F.last("_last", ignorenulls=True).over(upto))
-        .where(F.col("_m") == 1)
+        .where(F.col("_m") == 0)
         .select(*key, "_day", "_carry")
     )
     in_day = Window.partitionBy(*key, "_day").orderBy("transaction_date", "_is_refund", "sale_id").rowsBetween(

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tillstar.plans.analytics import weekly_store_sku_units
 
-# Exponential smoothing weight of the latest week, and how many weeks back count.
+# Exponential smoothing weight of the latest week.
 SMOOTHING = 0.3
-LOOKBACK_WEEKS = 12
 
 
 def weekly_units_forecast(
@@ -18,26 +17,26 @@ def weekly_units_forecast(
     products: DataFrame,
     transactions: DataFrame,
     smoothing: float = SMOOTHING,
-    lookback_weeks: int = LOOKBACK_WEEKS,
 ) -> DataFrame:
     """Forecast units for the week after the latest week in the data, per store name and SKU.
 
-    The forecast is an exponentially weighted mean of the last ``lookback_weeks``
-    weekly unit totals, weeks without sales counting as zero:
+    The forecast is an exponentially weighted mean of the weekly unit totals since the
+    first week in the data, weeks without sales counting as zero:
     sum(w_k * units_k) / sum(w_k) with w_k = (1 - smoothing) ** k for k weeks back.
     Missing weeks add nothing to the numerator, so the forecast is one aggregate
-    over the observed weeks. Series with no sales in the lookback are left out.
+    over the observed weeks. Every series with a sale has a forecast.
     """
     weekly = weekly_store_sku_units(sales, stores, products, transactions)
     last_week = weekly.select(F.max("week_start")).scalar()
+    first_week = weekly.select(F.min("week_start")).scalar()
     age = (F.date_diff(F.lit(last_week), F.col("week_start")) / 7).cast("int")
-    recent = weekly.withColumn("_age", age).where(F.col("_age") < lookback_weeks)
     decay = 1.0 - smoothing
-    norm = sum(decay**k for k in range(lookback_weeks))
+    weeks = F.date_diff(F.lit(last_week), F.lit(first_week)) / 7 + 1
+    norm = (1 - F.pow(F.lit(decay), weeks)) / smoothing
     units = F.coalesce(F.col("units"), F.lit(0.0))
-    return recent.groupBy("store_name", "sku").agg(
+    return weekly.withColumn("_age", age).groupBy("store_name", "sku").agg(
         F.date_add(F.lit(last_week), 7).alias("forecast_week"),
-        (F.sum(units * F.pow(F.lit(decay), F.col("_age"))) / F.lit(norm)).alias("forecast_units"),
+        (F.sum(units * F.pow(F.lit(decay), F.col("_age"))) / F.first(norm)).alias("forecast_units"),
         (F.sum(F.when(F.col("_age") < 4, units).otherwise(0.0)) / 4).alias("trailing_4w_mean"),
         F.count(F.lit(1)).cast("long").alias("weeks_with_sales"),
         F.sum(F.when(F.col("_age") == 0, units).otherwise(0.0)).alias("last_week_units"),

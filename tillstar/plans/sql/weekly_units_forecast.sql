@@ -9,9 +9,9 @@
   FROM weekly
 )
 SELECT store_name, sku, CAST(any_value(last_week) + INTERVAL 7 DAY AS DATE) AS forecast_week,
-       sum(coalesce(units, 0.0) * pow(0.7, age)) / (SELECT sum(pow(0.7, k)) FROM range(12) t(k)) AS forecast_units,
+       sum(coalesce(units, 0.0) * pow(0.7, age)) / any_value((SELECT sum(pow(0.7, k)) FROM range((SELECT max(age) + 1 FROM aged)) t(k))) AS forecast_units,
        sum(CASE WHEN age < 4 THEN coalesce(units, 0.0) ELSE 0.0 END) / 4 AS trailing_4w_mean,
        count(*) AS weeks_with_sales,
        sum(CASE WHEN age = 0 THEN coalesce(units, 0.0) ELSE 0.0 END) AS last_week_units
-FROM aged WHERE age < 12
+FROM aged
 GROUP BY store_name, sku

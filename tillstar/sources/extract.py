@@ -19,9 +19,6 @@ def require_columns(df: DataFrame, required: list[str] | None = None) -> None:
     missing = [c for c in (required or RAW_COLUMNS) if c not in df.columns]
     if missing:
         raise MissingColumnsError(f"extract lacks required columns: {', '.join(missing)}")
-    for key in ("customer_id", "store_id", "product_id", "transaction_id", "sale_id"):
-        if key in df.columns:
-            raise MissingColumnsError(f"extract column {key!r} collides with a star key")
 
 
 def spread(df: DataFrame) -> DataFrame:

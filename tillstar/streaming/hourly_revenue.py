@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstar.functions.dates import parse_mixed_date
-from tillstar.functions.numbers import parse_number
+from tillstar.functions.numbers import exact_sum, parse_number
 from tillstar.functions.nulls import null_tokens_to_null
 from tillstar.functions.text import strip_edges
 from tillstar.schema import RAW_COLUMNS
@@ -33,14 +33,16 @@ def hourly_store_revenue_stream(lines: DataFrame) -> DataFrame:
     streaming state store (a RocksDB provider suits large state).
     """
     staged = lines.select(*[null_tokens_to_null(F.col(c)).alias(c) for c in RAW_COLUMNS]).dropDuplicates(RAW_COLUMNS)
-    hour = F.date_trunc("hour", parse_mixed_date(strip_edges(F.col("transaction_date")))).cast("timestamp_ntz")
+    at = parse_mixed_date(strip_edges(F.col("transaction_date"))).cast("timestamp_ntz")
+    # From its parts: date_trunc would go through the session's time zone and its clock changes.
+    hour = F.make_timestamp_ntz(F.year(at), F.month(at), F.day(at), F.hour(at), F.lit(0), F.lit(0))
     cleaned = staged.select(
         strip_edges(F.col("store_name")).alias("store_name"),
         hour.alias("hour_start"),
-        parse_number(F.col("line_amount")).cast("decimal(18,2)").alias("_amount"),
+        parse_number(F.col("line_amount")).alias("_amount"),
     ).where(F.col("hour_start").isNotNull())
     return cleaned.groupBy("store_name", "hour_start").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.sum("_amount").cast("double").alias("net_revenue")
+        F.count(F.lit(1)).alias("n_lines"), exact_sum(F.col("_amount")).alias("net_revenue")
     )
 
 
