@@ -3,9 +3,9 @@
 Texts are compared as sequences of words. A random walk over a sequence (Chakraborty,
 Goldenberg and Koucky's embedding) repeats or passes each word by a hash of it, so that
 sequences a few edits apart agree in most steps. A hash table keeps a few sampled steps
-of each item; a window of an item's size that agrees in them is a candidate. Many such
-tables, each with its own walk and steps, leave out very few. Candidates are then
-checked by their exact edit distance.
+of each item; a window of an item's size that agrees in them is a candidate. Several
+walks, and several samples of each, leave out very few. Candidates are then checked by
+their exact edit distance.
 
 Most windows need no walk: an item with k edits keeps all but 2k of its neighbouring
 word pairs, so a window needs that many pairs that occur in any item.
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,11 @@ _GAPS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 #: Shorter items occur by chance and identify nothing.
 LEAST_WORDS = 5
 #: Bytes of benchmark text that one pass over the documents takes along.
-PASS_BYTES = 32 << 20
-TABLES, STEPS = 32, 3
+PASS_BYTES = 16 << 20
+#: Walks over each window, samples of each walk, and steps of each sample.
+WALKS, SAMPLES, STEPS = 8, 8, 3
+#: Words, over all walks, that are walked at a time.
+_WALKED = 1 << 20
 _NEXT = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -58,6 +62,44 @@ def edits_within(item: list[int], words: list[int]) -> int:
     return least
 
 
+@lru_cache(maxsize=256)
+def _steps(size: int) -> np.ndarray:
+    """The steps of each sample of each walk over ``size`` words."""
+    rng, last = np.random.default_rng(size), max(2 * size - 2, STEPS)
+    return np.array([[rng.choice(last, STEPS, replace=False) for _ in range(SAMPLES)] for _ in range(WALKS)])
+
+
+def _parts(windows, size: int) -> Iterator:
+    """``windows`` in parts that are walked at a time."""
+    many = max(1, _WALKED // (WALKS * size))
+    return (windows[i : i + many] for i in range(0, len(windows), many))
+
+
+def sampled(windows: np.ndarray) -> np.ndarray:
+    """For each sample of each walk, its hash of every window; past its end, a walk meets zeros and stays."""
+    n, size = windows.shape
+    steps, walk = _steps(size), np.arange(WALKS)
+    factors = (2 * np.arange(1, WALKS + 1, dtype=np.uint64) + np.uint64(1)) * _NEXT
+    words = np.zeros((WALKS, n, size + 1), np.uint64)
+    words[:, :, :size] = windows * factors[:, None, None]
+    words ^= words >> np.uint64(32)
+    at = np.arange(WALKS * n) * (size + 1)
+    path = np.empty((steps.max() + 1, WALKS * n), np.int64)
+    for step in range(len(path)):
+        path[step] = at
+        # One bit of a word's hash decides at each step; after 64 steps the bits are new.
+        if step and step % 64 == 0:
+            words *= _NEXT
+            words ^= words >> np.uint64(32)
+        at += ((words.take(at) >> np.uint64(step % 64)) & np.uint64(1)).view(np.int64)
+    met = words.take(path.reshape(-1, WALKS, n)[steps, walk[:, None, None]]).reshape(WALKS * SAMPLES, STEPS, n)
+    keys = np.repeat(np.arange(WALKS * SAMPLES, dtype=np.uint64)[:, None], n, axis=1)
+    for k in range(STEPS):
+        keys = (keys ^ met[:, k]) * _NEXT
+        keys ^= keys >> np.uint64(31)
+    return keys
+
+
 @dataclass
 class Items:
     """Benchmark items of one pass, with their hash tables by size of window."""
@@ -79,33 +121,13 @@ class Items:
             size = len(self.words[left[0]])
             own = [i for i in left if len(self.words[i]) <= size * 5 // 4]
             left = left[len(own) :]
-            windows = np.stack([self.words[i][:size] for i in own])
-            tables = []
-            for table in range(TABLES):
-                keys = self.sampled(windows, table)
-                order = np.argsort(keys)
-                tables.append((keys[order], np.array(own)[order]))
-            self.sizes.append((size, self.allowed(len(self.words[own[-1]])), tables))
+            keys = np.concatenate([sampled(np.stack([self.words[i][:size] for i in some])) for some in _parts(own, size)], axis=1).ravel()
+            order = np.argsort(keys)
+            self.sizes.append((size, self.allowed(len(self.words[own[-1]])), keys[order], np.tile(np.array(own, np.int32), WALKS * SAMPLES)[order]))
 
     def allowed(self, words: int) -> int:
         return int(words * self.share + 1e-9)
 
-    @staticmethod
-    def sampled(windows: np.ndarray, table: int) -> np.ndarray:
-        """Hash of a few steps of each window's walk; past its end, a walk meets zeros."""
-        n, size = windows.shape
-        rng = np.random.default_rng([table, size])
-        steps = set(rng.choice(max(2 * size - 2, STEPS), STEPS, replace=False).tolist())
-        turns = rng.integers(1 << 63, size=max(steps) + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        rows, at, key = np.arange(n), np.zeros(n, np.int64), np.full(n, table, np.uint64)
-        for step, turn in enumerate(turns):
-            word = np.where(at < size, windows[rows, np.minimum(at, size - 1)], np.uint64(0))
-            if step in steps:
-                key = (key ^ word) * _NEXT
-                key ^= key >> np.uint64(31)
-            at += ((word * turn) >> np.uint64(63)).astype(np.int64)
-        return key
-
     def found_in(self, block: Block) -> Iterator[tuple[int, int, int]]:
         """(text's place in the block, item's place, edits) of every item in the block, once per text."""
         begin, end, before = block.words(_GAPS)
@@ -118,27 +140,34 @@ class Items:
         if not known.any():
             return
         sums = np.append(0, np.cumsum(known))
-        candidates: dict[tuple[int, int], list[int]] = {}
-        for size, edits, tables in self.sizes:
+        candidates = []
+        for size, edits, keys, items in self.sizes:
             starts = np.arange(len(words))
             kept = sums[np.minimum(starts + size - 1, len(known))] - sums[np.minimum(starts, len(known))]
-            starts = np.flatnonzero(kept >= max(1, size - 1 - 2 * edits))
-            for i in range(0, len(starts), 50_000):
-                some = starts[i : i + 50_000]
+            for some in _parts(np.flatnonzero(kept >= max(1, size - 1 - 2 * edits)), size):
                 row = np.searchsorted(before, some, "right") - 1
                 places = some[:, None] + np.arange(size)
                 windows = np.where(places < before[row + 1][:, None], words[np.minimum(places, len(words) - 1)], np.uint64(0))
-                for table, (keys, items) in enumerate(tables):
-                    key = self.sampled(windows, table)
-                    low, high = np.searchsorted(keys, key), np.searchsorted(keys, key, "right")
-                    for w in np.flatnonzero(high > low).tolist():
-                        for item in items[low[w] : high[w]].tolist():
-                            span = candidates.setdefault((int(row[w]), item), [int(some[w]), int(some[w])])
-                            span[0], span[1] = min(span[0], int(some[w])), max(span[1], int(some[w]))
-        for (row, item), (first, last) in sorted(candidates.items()):
+                found = sampled(windows)
+                first = np.searchsorted(keys, found)
+                sample, window = np.nonzero(keys[np.minimum(first, len(keys) - 1)] == found)
+                first = first[sample, window]
+                many = np.searchsorted(keys, found[sample, window], "right") - first
+                item = items[np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())]
+                window = np.repeat(window, many)
+                candidates.append(np.stack([row[window], item, some[window]]))
+        if not sum(c.shape[1] for c in candidates):
+            return
+        rows, items, starts = np.concatenate(candidates, axis=1)
+        order = np.lexsort((starts, items, rows))
+        rows, items, starts = rows[order], items[order], starts[order]
+        new = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]) | (items[1:] != items[:-1])))
+        for row, item, first, last in zip(rows[new].tolist(), items[new].tolist(), starts[new].tolist(), starts[np.append(new[1:], len(rows)) - 1].tolist()):
             own = self.words[item]
             edits = self.allowed(len(own))
             around = words[max(before[row], first - edits) : min(before[row + 1], last + len(own) + edits)]
+            if np.isin(own, around).sum() < len(own) - edits:
+                continue  # each word that the text lacks takes an edit
             if (distance := edits_within(own.tolist(), around.tolist())) <= edits:
                 yield row, item, distance
 
