@@ -7,6 +7,35 @@ from tillstar import jobs
 
 # Column names and types of each job's result.
 SCHEMAS = {
+    'allocate_basket_discounts': [
+        ('sale_id', 'LongType'),
+        ('transaction_id', 'LongType'),
+        ('line_discount', 'DoubleType'),
+    ],
+    'basket_total_reconciliation': [
+        ('transaction_id', 'LongType'),
+        ('recorded_amount', 'DoubleType'),
+        ('n_lines', 'LongType'),
+        ('lines_amount', 'DoubleType'),
+        ('difference', 'DoubleType'),
+        ('status', 'StringType'),
+    ],
+    'customer_lifetime_value': [
+        ('person_id', 'LongType'),
+        ('n_members', 'LongType'),
+        ('first_purchase', 'TimestampNTZType'),
+        ('last_purchase', 'TimestampNTZType'),
+        ('n_transactions', 'LongType'),
+        ('n_lines', 'LongType'),
+        ('net_spend', 'DoubleType'),
+    ],
+    'repair_missing_measures': [
+        ('sale_id', 'LongType'),
+        ('qty', 'DoubleType'),
+        ('unit_price', 'DoubleType'),
+        ('line_amount', 'DoubleType'),
+        ('repaired', 'StringType'),
+    ],
     'append_files_to_star': [
         ('file_id', 'LongType'),
         ('new_customers', 'LongType'),

@@ -16,10 +16,11 @@ from tillstar.operators.sketches import approx_distinct_by, approx_quantiles_by,
 from tillstar.plans import analytics as A
 from tillstar.plans import quality as Q
 from tillstar.plans import sqlgate as G
+from tillstar.plans.baskets import allocate_basket_discounts, basket_total_reconciliation, repair_missing_measures
 from tillstar.plans.checks import star_roundtrip_check
 from tillstar.plans.clean import dedupe_raw_lines
 from tillstar.plans.forecast import weekly_units_forecast
-from tillstar.plans.identity import customer_identity_resolution
+from tillstar.plans.identity import customer_identity_resolution, customer_lifetime_value
 from tillstar.plans.refresh import RefreshResult, full_refresh
 from tillstar.plans.star import star_lines
 from tillstar.schema import POS
@@ -340,6 +341,24 @@ def run_result_as_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.result_as_text(_tables(spark, tables_dir)["transactions"])
 
 
+def run_basket_total_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each basket's recorded total against the sum of its lines."""
+    t = _tables(spark, tables_dir)
+    return basket_total_reconciliation(t["sales"], t["transactions"])
+
+
+def run_allocate_basket_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each basket's discount spread over its lines by their amounts."""
+    t = _tables(spark, tables_dir)
+    return allocate_basket_discounts(t["sales"], t["transactions"])
+
+
+def run_repair_missing_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity, price and amount of each line, a single missing one derived from the others."""
+    t = _tables(spark, tables_dir)
+    return repair_missing_measures(t["sales"], t["products"])
+
+
 # SQL requests ---------------------------------------------------------------------
 
 
@@ -402,6 +421,12 @@ def run_customer_identity_resolution(spark: SparkSession, tables_dir: str) -> Da
     return customer_identity_resolution(_tables(spark, tables_dir)["customers"])
 
 
+def run_customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lifetime purchases and net spend per person."""
+    t = _tables(spark, tables_dir)
+    return customer_lifetime_value(t["sales"], t["customers"], t["transactions"])
+
+
 def run_weekly_units_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-week units per store and SKU from the recent weekly series."""
     t = _tables(spark, tables_dir)

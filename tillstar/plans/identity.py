@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.components import connected_components, link_by_shared_value
+from tillstar.plans.analytics import money_sum
 
 
 def customer_identity_resolution(customers: DataFrame) -> DataFrame:
@@ -17,3 +18,20 @@ def customer_identity_resolution(customers: DataFrame) -> DataFrame:
     persons = connected_components(members, edges, "customer_id").withColumnRenamed("component", "person_id")
     sizes = persons.groupBy("person_id").agg(F.count(F.lit(1)).alias("group_size"))
     return persons.join(sizes, "person_id").select("customer_id", "person_id", "group_size")
+
+
+def customer_lifetime_value(sales: DataFrame, customers: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Purchases and net spend per person, over all customer members that belong to the person.
+
+    A basket split between two members of a person counts once.
+    """
+    persons = customer_identity_resolution(customers)
+    lines = sales.select("customer_id", "transaction_id", "line_amount").join(persons, "customer_id")
+    return lines.join(transactions.select("transaction_id", "transaction_date"), "transaction_id").groupBy("person_id").agg(
+        F.max("group_size").alias("n_members"),
+        F.min("transaction_date").alias("first_purchase"),
+        F.max("transaction_date").alias("last_purchase"),
+        F.count_distinct("transaction_id").alias("n_transactions"),
+        F.count(F.lit(1)).alias("n_lines"),
+        money_sum("line_amount", zero_when_empty=True).alias("net_spend"),
+    )
