@@ -21,6 +21,8 @@ from tillstar.llm.text_arrays import blocks
 
 #: A space with white space on both sides is the one kind that may stand inside a token.
 _INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
+#: How byte-level tokenizers write a space.
+_SPACE = "\u0120"
 #: Words whose ids a worker remembers before it starts afresh.
 _REMEMBERED = 400_000
 
@@ -39,19 +41,32 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.words: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.opens_word[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
         sample = "To be, or\nnot  to be: that's 2 x 3"
         self.by_word = self.tokenizer.normalizer is None and self._by_word(sample) == self._whole([sample])[0]
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _each_word(self, words: list[str]) -> list[bytes]:
+        """Ids of each word behind a space: encoded as one text, and cut before the tokens that begin with a space."""
+        text = " " + " ".join(words)
+        ids = self._whole([text])[0]
+        at = 4 * np.flatnonzero(self.opens_word[np.frombuffer(ids, "<u4")])
+        if len(at) != len(words) or _INNER_SPACE.search(text):
+            return self._whole([" " + w for w in words])
+        return [ids[i:j] for i, j in zip(at.tolist(), [*at[1:].tolist(), len(ids)])]
+
     def _by_word(self, text: str) -> bytes:
         first, *rest = text.split(" ")
         if new := set(rest).difference(self.words):
             if len(self.words) > _REMEMBERED:
                 self.words.clear()
                 new = set(rest)
-            self.words.update(zip(new, self._whole([" " + w for w in new])))
+            new = list(new)
+            self.words.update(zip(new, self._each_word(new)))
         return self._whole([first])[0] + b"".join(map(self.words.__getitem__, rest))
 
     def encode(self, text: str) -> bytes:
