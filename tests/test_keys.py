@@ -65,3 +65,22 @@ def test_star_without_broadcasts_splits_hot_members(spark, small_dir, scratch):
         want = duck(small_dir, duckdb_sql(f"{'sales_fact' if name == 'sales' else name[:-1] + '_dimension'}"))
         cols = list(got.columns)
         assert rows(got, cols) == rows(want, cols), name
+
+
+def test_hot_members_are_looked_up_in_one_branch(spark):
+    from tillstar.operators.dimension import attach_key, build_dimension
+
+    rows = [(i, *(("walk-in", None) if i % 3 else (f"c{i}", "x"))) for i in range(1, 301)]
+    lines = spark.createDataFrame(rows, "pos long, name string, city string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        dim = build_dimension(lines, ["name", "city"], "member", "pos", 300)
+        assert dim.hot_members(8).count() == 1
+        keyed = attach_key(lines, dim, "pos")
+        assert "Union" not in keyed._jdf.queryExecution().executedPlan().toString()
+        got = {r.pos: r.member for r in keyed.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    first = {}
+    assert got == {i: first.setdefault((name, city), len(first) + 1) for i, name, city in rows}

@@ -18,6 +18,9 @@ ASSUMED_BYTES_PER_ATTRIBUTE = 32
 # there can be at most HOT_PER_PARTITION hot members per shuffle partition.
 HOT_PER_PARTITION = 4
 
+_HOT_KEY = "_hot_key"
+_SPREAD = "_spread"
+
 
 @dataclass
 class Dimension:
@@ -77,19 +80,21 @@ def _renamed(frame: DataFrame, dim: Dimension) -> DataFrame:
     return frame.select(dim.key, *[F.col(a).alias(f"_d_{a}") for a in dim.attrs])
 
 
-def _lookup(lines: DataFrame, right: DataFrame, dim: Dimension) -> DataFrame:
-    cond = reduce(lambda x, y: x & y, [lines[a].eqNullSafe(right[f"_d_{a}"]) for a in dim.attrs])
-    return lines.join(right, cond, "left").drop(*[f"_d_{a}" for a in dim.attrs])
+def _lookup(lines: DataFrame, right: DataFrame, dim: Dimension, also: tuple[str, ...] = ()) -> DataFrame:
+    """Left join on the dimension's attributes, null equal to null, and on the columns ``also``, which go."""
+    cond = reduce(lambda x, y: x & y, [lines[a].eqNullSafe(right[f"_d_{a}"]) for a in dim.attrs] + [lines[a] == right[f"_d{a}"] for a in also])
+    return lines.join(right, cond, "left").drop(*[f"_d_{a}" for a in dim.attrs], *also, *[f"_d{a}" for a in also])
 
 
-def attach_key(lines: DataFrame, dim: Dimension, drop_attrs: bool = True) -> DataFrame:
+def attach_key(lines: DataFrame, dim: Dimension, row_key: str, drop_attrs: bool = True) -> DataFrame:
     """Left-join ``lines`` to ``dim`` on every attribute, null equal to null, adding its key.
 
     The dimension is broadcast when its exact row count puts it under the
-    broadcast threshold. Otherwise the lookup is split: members carrying a large
-    share of the lines (a set with a size bound) are matched by a broadcast join,
-    and only the remaining lines go through the shuffle join, so a hot member
-    never lands whole in one task. Adaptive execution still splits any skew left.
+    broadcast threshold. Otherwise members carrying a large share of the lines (a
+    set with a size bound) are matched by a broadcast join. Their lines pass the
+    shuffle join that follows too, but spread by ``row_key`` (1 or more, unique) rather
+    than by their attributes, so a hot member never lands whole in one task. It is
+    one branch, whatever the number of lookups: the lines are read once.
     """
     spark = lines.sparkSession
     limit = broadcast_limit(spark)
@@ -101,8 +106,10 @@ def attach_key(lines: DataFrame, dim: Dimension, drop_attrs: bool = True) -> Dat
         if hot is None or hot.limit(1).count() == 0:
             out = _lookup(lines, _renamed(dim.frame, dim), dim)
         else:
-            tagged = _lookup(lines, F.broadcast(_renamed(hot, dim)), dim)
-            hot_lines = tagged.where(F.col(dim.key).isNotNull())
-            cold_lines = tagged.where(F.col(dim.key).isNull()).drop(dim.key)
-            out = hot_lines.unionByName(_lookup(cold_lines, _renamed(dim.frame, dim), dim))
+            tagged = _lookup(lines, F.broadcast(_renamed(hot, dim)), dim).withColumnRenamed(dim.key, _HOT_KEY)
+            tagged = tagged.withColumn(_SPREAD, F.when(F.col(_HOT_KEY).isNull(), F.lit(0)).otherwise(F.col(row_key)))
+            # Keys begin at 1, so this is 0 for every member: only lines of members that aren't hot can match.
+            members = _renamed(dim.frame, dim).withColumn(f"_d{_SPREAD}", F.least(F.col(dim.key), F.lit(0)))
+            out = _lookup(tagged, members, dim, (_SPREAD,))
+            out = out.withColumn(dim.key, F.coalesce(dim.key, _HOT_KEY)).drop(_HOT_KEY)
     return out.drop(*dim.attrs) if drop_attrs else out

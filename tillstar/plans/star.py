@@ -82,7 +82,7 @@ def sales_fact(lines: DataFrame, dims: list[Dimension]) -> DataFrame:
     needed = [FACT_KEY] + SALE_MEASURES + [a for d in dims for a in d.attrs]
     fact = lines.select(*dict.fromkeys(needed))
     for dim in sorted(dims, key=lambda d: d.estimated_bytes()):
-        fact = attach_key(fact, dim)
+        fact = attach_key(fact, dim, FACT_KEY)
     return fact.select(*FACT_COLUMNS)
 
 
