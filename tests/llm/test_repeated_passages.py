@@ -24,9 +24,9 @@ def brute_force(rows, length):
     return sorted(out)
 
 
-def removed(spark, rows, length):
-    df = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, kept string").repartition(4)
-    got = remove_repeats(df, length).select("document.*", "*").drop("document").collect()
+def removed(spark, rows, length, deal=lambda df: df.repartition(4)):
+    df = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, kept string")
+    got = remove_repeats(deal(df), length).select("document.*", "*").drop("document").collect()
     return sorted((r[0] if r[0] is not None else -(1 << 63), r.n_bytes, r.n_removed, r.n_spans, bytes(r[2])) for r in got)
 
 
@@ -44,6 +44,17 @@ def test_equals_brute_force_on_copies_edits_and_periodic_texts(spark, length):
     assert removed(spark, rows, length) == brute_force(rows, length)
 
 
+def test_rows_in_descending_order_of_ids(spark):
+    rng = random.Random(4)
+    text = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    rows = []
+    for i in range(0, 300, 3):
+        piece = text(150)
+        rows += [(i, piece), (i + 1, text(40) + piece[20:125] + text(40)), (i + 2, piece)]
+    rows.reverse()
+    assert removed(spark, rows, 100, lambda df: df.coalesce(1)) == brute_force(rows, 100)
+
+
 def test_empty_table_and_whole_characters(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeats(none).count() == 0

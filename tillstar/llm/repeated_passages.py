@@ -151,13 +151,14 @@ def _repeats(texts: DataFrame, length: int, anchors: HashArrays, folder: str, bu
                         continue
                     differs = anchors.take("differs", found)[which[again]] > 0
                     context, first, run, row = context[again], first[again], (last - first + 1)[again], row[again]
-                    # A piece whose equal was just taken apart needs no second look at its windows.
-                    new = np.zeros(len(again), bool)
-                    new[np.unique(context, return_index=True)[1]] = True
-                    apart = np.flatnonzero(differs & new & (run > 1))
+                    ids, marks = _texts_of(x, b)
+                    # Of equal pieces only the earliest is taken apart: it has the earliest places of their windows.
+                    order = np.lexsort((first - b.starts[row], ids[row], context))
+                    earliest = np.zeros(len(again), bool)
+                    earliest[order[np.append(True, np.diff(context[order]) != 0)]] = True
+                    apart = np.flatnonzero(differs & earliest & (run > 1))
                     step = np.arange(run[apart].sum()) - np.repeat(np.cumsum(run[apart]) - run[apart], run[apart])
                     window = np.repeat(first[apart], run[apart]) + step
-                    ids, marks = _texts_of(x, b)
                     row = np.concatenate([row, np.repeat(row[apart], run[apart])])
                     yield {
                         "code": np.concatenate([context, b.hashes(window, window + length)]), "doc": ids[row], "text": marks[row],
