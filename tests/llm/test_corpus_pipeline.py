@@ -30,6 +30,15 @@ def test_each_stage_acts_and_clean_documents_stay(spark, scratch):
     assert tokens == {i: len(plain.encode(r.text, add_special_tokens=False).ids) + 1 for i, r in kept.items()}
 
 
+def test_clean_documents_stay_without_any_language_label(spark, scratch):
+    rng = random.Random(5)
+    text = lambda: " ".join("".join(rng.choice("abdeiklmnorstu") for _ in range(rng.randint(3, 9))) for _ in range(60))
+    rows = [*((i, text(), None) for i in range(10)), (10, None, None), (11, "12 34", None)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, text())], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    assert {r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()} == set(range(10))
+
+
 def test_odd_and_empty_tables(spark, odd_dir, scratch):
     assert corpus_pipeline.run(spark, odd_dir).count() > 0
     for name in ("documents", "benchmark"):

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.documents import crc_fold, read_documents, stored
@@ -117,6 +117,10 @@ def train(documents: DataFrame, examples: int = EXAMPLES) -> LanguageModel:
     ])
 
 
+def _has_letter() -> Column:
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
 def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per row of ``documents``: ``document`` (its columns), ``lang_pred`` and ``score``.
 
@@ -144,13 +148,18 @@ def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 names[~lettered], scores[~lettered] = UNDETERMINED, 0.0
                 yield pa.RecordBatch.from_arrays([x["document"][b.first : b.last], pa.array(names, pa.string()), pa.array(scores)], names=["document", "lang_pred", "score"])
 
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)) if model.languages else F.lit(False)
+    lettered = _has_letter() if model.languages else F.lit(False)
     rows = documents.select(F.struct("*").alias("document"), F.col("text").cast("binary").alias("text"), lettered.alias("lettered"))
     return rows.mapInArrow(predicted, rows.select("document").schema.add("lang_pred", "string").add("score", "double"))
 
 
 def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose language can be told: those with at least one letter. All columns stay as they are."""
+    """The documents whose language can be told: those with at least one letter. All columns stay as they are.
+
+    If nothing was learned, as from a corpus without labels, every text with a letter stays too.
+    """
+    if not model.languages:
+        return documents.where(_has_letter())
     return predict(documents, model).where(F.col("lang_pred") != UNDETERMINED).select("document.*")
 
 
