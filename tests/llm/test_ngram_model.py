@@ -28,9 +28,9 @@ def brute_force(train_texts, texts):
     single = lambda w: (before[w] - d(before[w], dw) if w in before else 0) / types + new
 
     def p(h, w):
-        kept = {b: c for (a, b), c in pairs.items() if a == h and c >= 2}
-        left = 1 - sum(c - d(c, dp) for c in kept.values()) / words[h] if h in words else 1
-        return (kept[w] - d(kept[w], dp)) / words[h] if w in kept else 0, left * single(w)
+        after = {b: c for (a, b), c in pairs.items() if a == h}
+        left = sum(d(c, dp) for c in after.values()) / words[h] if h in words else 1
+        return (after[w] - d(after[w], dp)) / words[h] if w in after else 0, left * single(w)
 
     total = lambda h: sum(sum(p(h, w)) for w in [*words, "<new>"])
     return [sum(math.log10(sum(p(h, w))) for h, w in zip(["</s>", *split(t)], split(t))) for t in texts], total
@@ -50,6 +50,19 @@ def test_scores_equal_a_dictionary_model_and_probabilities_sum_to_one(spark):
     assert (r.n_known, r.n_tokens) == (3, 4)
 
 
+def test_a_pair_seen_once_counts_as_seen(spark):
+    # "lone" and "rug" each occur once; only one of them follows "a" in the training texts.
+    model = train(spark.createDataFrame(TEXTS, "doc_id long, text string"))
+    once, never = score(spark.createDataFrame([(1, "a lone"), (2, "a rug")], "doc_id long, text string").coalesce(1), model).orderBy("doc_id").collect()
+    assert once.base_score == pytest.approx(never.base_score) and once.score > never.score
+
+
+def test_counts_of_any_size_are_looked_up_together(spark):
+    texts = [(1, "w " * 70_000 + " ".join(f"x{i} y{i}" for i in range(200)))]
+    df = spark.createDataFrame(texts, "doc_id long, text string")
+    assert score(df, train(df)).first().score == pytest.approx(brute_force([texts[0][1]], [texts[0][1]])[0][0])
+
+
 def test_empty_training_set_and_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     model = train(none)

@@ -141,7 +141,8 @@ class HashArrays:
         for b in np.flatnonzero(np.diff(cuts)):
             rows = known[cuts[b] : cuts[b + 1]]
             values = source.column(int(b), name)
-            out = np.zeros(len(at), values.dtype) if out is None else out
+            # Buckets may hold a column in different widths.
+            out = np.zeros(len(at), values.dtype) if out is None else out.astype(np.promote_types(out.dtype, values.dtype), copy=False)
             out[rows] = values[at[rows] - offsets[b]]
         return np.zeros(len(at), np.int64) if out is None else out
 

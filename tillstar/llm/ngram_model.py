@@ -1,9 +1,8 @@
 """Score texts with an interpolated modified Kneser-Ney bigram model counted over the corpus.
 
 1. Count every word of the training texts into a vocabulary table.
-2. Count every pair of neighbouring words. Pairs seen twice or more are stored;
-   the mass of the others goes to the lower order, as in any pruned model. How many
-   different words precede each word is counted over all pairs.
+2. Count every pair of neighbouring words and store them all, with how many different
+   words precede each word, and how many pairs of each discount each word begins.
 3. Score every text: each task maps the tables and looks its words up.
 
 The tables are sorted hash arrays in the shared folder (``hash_arrays``), so nothing
@@ -122,25 +121,24 @@ def train(texts: DataFrame, folder: str | None = None) -> BigramModel:
 
         yield from gathered(parts(), send)
 
-    fields = ("id", "before", "mass", "twos", "more")
+    fields = ("id", "before", "ones", "twos", "more")
 
     def merge(table):
-        """Keep repeated pairs; tell each word how many words precede it, and each context what is kept of it."""
+        """Store the pairs; tell each word how many words precede it, and each context what its pairs are discounted."""
         part = unpack(table, {"code": "u8", "n": "i8"})
         code, n = summed(part["code"], part["n"])
-        kept = n >= 2
-        save(f"{folder}/pairs", bucket := table["bucket"][0].as_py(), {"code": code[kept], "n": n[kept]})
+        # Most pairs are rare, so a bucket's counts are as narrow as its largest allows.
+        save(f"{folder}/pairs", bucket := table["bucket"][0].as_py(), {"code": code, "n": n.astype(np.min_scalar_type(n.max(initial=0)))})
         pair = code * _GATHER
         after, before = summed(pair & _IDS, np.ones(len(pair), np.int64))
-        c = n[kept]
-        context, *sums = summed(pair[kept] >> np.uint64(32), c, (c == 2).astype(np.int64), (c >= 3).astype(np.int64))
+        context, *sums = summed(pair >> np.uint64(32), *(x.astype(np.int64) for x in (n == 1, n == 2, n >= 3)))
         entries = summed(
             np.concatenate([after, context]),
             np.concatenate([before, np.zeros(len(context), np.int64)]),
             *(np.concatenate([np.zeros(len(after), np.int64), s]) for s in sums),
         )
         rows = pack(np.searchsorted(offsets, entries[0].astype(np.int64), "right") - 1, dict(zip(fields, entries)))
-        about = np.array([bucket, int(kept.sum()), len(code), *_counts_of_counts(n)], np.int64)
+        about = np.array([bucket, len(code), len(code), *_counts_of_counts(n)], np.int64)
         return pa.concat_tables([pa.Table.from_batches([rows]), pa.Table.from_batches([pack(np.array([buckets]), {f: about[None] for f in fields})])])
 
     def settle(table):
@@ -184,9 +182,9 @@ def score(texts: DataFrame, model: BigramModel) -> DataFrame:
         distinct, which = np.unique(np.append(END, tokens), return_inverse=True)
         ids = model.words.find(distinct)
         seen = model.words.take("n", ids)
-        before, mass, twos, more = (model.words.take(f, ids, model.contexts) for f in ("before", "mass", "twos", "more"))
+        before, *numbers = (model.words.take(f, ids, model.contexts) for f in ("before", "ones", "twos", "more"))
         word = np.maximum(before - _discount(before, model.word_discounts), 0) / max(model.pair_types, 1) + model.new_word
-        left = 1 - (mass - model.pair_discounts[1] * twos - model.pair_discounts[2] * more) / np.maximum(seen, 1)
+        left = np.where(seen > 0, sum(d * n for d, n in zip(model.pair_discounts, numbers)) / np.maximum(seen, 1), 1.0)
         h, w = which[:-1], which[1:]
         known = (ids[h] >= 0) & (ids[w] >= 0)
         pairs = ((ids[h][known].astype(np.uint64) << np.uint64(32)) | ids[w][known].astype(np.uint64)) * np.uint64(_SPREAD)
