@@ -1,14 +1,12 @@
 """Remove every byte of a passage of ``length`` bytes that already occurs earlier in the corpus.
 
-Suffixes are ordered by their leading ``length`` bytes only, most significant digit
-first, and a suffix leaves the sort as soon as a digit shows that nothing equals it.
-The groups left at the full depth are exactly the repeated windows. Digits are taken
-where they say most: each window of ``length`` bytes has an anchor, the stretch of
-``DIGIT`` bytes with the smallest hash, which depends on the window's bytes alone.
+Windows of ``length`` bytes are grouped by hashes, not sorted. Each window has an anchor,
+the stretch of ``DIGIT`` bytes in it with the smallest hash, which depends on the window's
+bytes alone, so equal windows have equal anchors.
 
-1. First digit: windows are grouped by anchor. Neighbouring windows share theirs, so
+1. Windows are grouped by anchor. Neighbouring windows share theirs, so
    there is one entry for about 35 bytes of text. Anchors that occur once are done.
-2. Remaining depth: of repeated anchors, the text around them is compared as one
+2. Of repeated anchors, the text around them is compared as one
    piece where all their places agree, and window by window where they differ. All
    but the earliest of each group are repeats.
 3. Every text drops the bytes that its repeats cover.
