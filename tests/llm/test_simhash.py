@@ -68,3 +68,14 @@ def test_groups_and_survivors_with_odd_rows(spark):
     kept = one_of_each_group(df)
     assert kept.columns == df.columns and sorted(r.doc_id or -1 for r in kept.collect()) == [-1, 3, 4, 7]
     assert near_duplicates(df.limit(0)).count() == 0
+
+
+def test_different_texts_stay_whatever_their_ids(spark):
+    rng = random.Random(6)
+    text = lambda: " ".join(str(rng.randrange(10_000)) for _ in range(50))
+    first, second, copied = text(), text(), text()
+    rows = [(None, first), (None, second), (4, text()), (4, text()), (9, copied), (None, copied), (9, copied)]
+    docs = spark.createDataFrame([(*r, 0, "x") for r in rows], "doc_id long, text string, _row long, component_id string")
+    kept = one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted((i or 0, t) for i, t in rows[:5])

@@ -111,16 +111,21 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int
 
 
 def one_of_each_group(documents: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The documents without near duplicates: of each group, the one with the smallest ``doc_id`` stays.
+    """The documents without near duplicates: of each group, the row with the smallest ``doc_id`` stays.
 
-    Of rows that share this id, one stays. Rows without an id form a group only with
-    others that have none.
+    Groups are made of rows, not of ids: different texts stay, also if they share an id or
+    have none. Rows without an id stay only if no row of their group has one; of equal ids,
+    one row stays. Survivors are chosen on ids alone. The texts are then read in place
+    against the dropped rows, and shuffled only if these are too many to broadcast.
     """
-    groups = near_duplicates(documents, shingle_words, max_bits)
-    kept = stored(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept_id")).distinct(), "kept-ids")
-    rows = documents.join(kept, documents["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    row = max(documents.columns, key=len) + "_row"  # no column has this name
+    numbered = stored(documents.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text"), shingle_words, max_bits)
+    members = groups.select(F.col("doc_id").alias(row), "component_id").join(numbered.select(row, "doc_id"), row)
+    first = F.min_by(row, F.struct(F.col("doc_id").isNull(), "doc_id", row)).alias(row)
+    kept = members.groupBy("component_id").agg(first)
+    dropped = stored(members.join(kept, row, "left_anti").select(row), "dropped-rows")
+    return numbered.join(dropped, row, "left_anti").drop(row)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
