@@ -67,15 +67,15 @@ def summed(codes: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return codes[cuts], *(np.add.reduceat(v[order], cuts) for v in values)
 
 
-def gathered(parts: Iterable[Arrays], send: Callable[[Arrays], Iterator[pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
-    """Join small parts until they hold ``FLUSH_ENTRIES``, then hand them to ``send``."""
+def gathered(parts: Iterable[Arrays], send: Callable[[Arrays], Iterator[pa.RecordBatch]], entries: int = FLUSH_ENTRIES) -> Iterator[pa.RecordBatch]:
+    """Join small parts until they hold ``entries``, then hand them to ``send``."""
     held: list[Arrays] = []
     size = 0
     join = lambda: {k: np.concatenate([p[k] for p in held]) for k in held[0]}
     for part in parts:
         held.append(part)
         size += len(next(iter(part.values())))
-        if size >= FLUSH_ENTRIES:
+        if size >= entries:
             yield from send(join())
             held, size = [], 0
     if size:

@@ -29,6 +29,8 @@ from tillstar.llm.text_arrays import Block, blocks, mix
 from tillstar.session import scratch_path
 
 DIGIT = 32
+#: Entries gathered before they are sent. Few of them are equal, so gathering more would cost memory and save little.
+GATHERED = 500_000
 _PLACE = np.uint64((1 << 31) - 1)
 _NO_ID = -(1 << 63)
 _UNIT = {"code": "u8", "doc": "i8", "text": "u4", "at": "u4", "run": "u4"}
@@ -101,7 +103,7 @@ def _repeated_anchors(texts: DataFrame, length: int, folder: str, buckets: int)
                     code, context, *_ = _anchored(b, length)
                     yield {"code": code, "context": context, "n": np.ones(len(code), np.int64)}
 
-        yield from gathered(parts(), send)
+        yield from gathered(parts(), send, GATHERED)
 
     def merge(table):
         part = unpack(table, {"code": "u8", "context": "u8", "n": "i8"})
@@ -164,7 +166,7 @@ def _repeats(texts: DataFrame, length: int, anchors: HashArrays, folder: str, bu
                         "run": np.concatenate([run, np.ones(len(window), np.int64)]).astype(np.uint32),
                     }
 
-        yield from gathered(parts(), send)
+        yield from gathered(parts(), send, GATHERED)
 
     schema = packed_schema(_UNIT)
     empty = pa.table({"bucket": pa.array([], pa.int32())} | {k: pa.array([], pa.binary()) for k in _UNIT})
