@@ -7,6 +7,68 @@ from tillstar import jobs
 
 # Column names and types of each job's result.
 SCHEMAS = {
+    'products_bought_together': [
+        ('sku_a', 'StringType'),
+        ('sku_b', 'StringType'),
+        ('baskets_together', 'LongType'),
+        ('baskets_a', 'LongType'),
+        ('baskets_b', 'LongType'),
+        ('lift', 'DoubleType'),
+    ],
+    'apply_corrected_deliveries': [
+        ('file_name', 'StringType'),
+        ('current_file_id', 'LongType'),
+        ('replaced', 'LongType'),
+        ('n_lines', 'LongType'),
+        ('lines_added', 'LongType'),
+        ('lines_removed', 'LongType'),
+    ],
+    'month_close_restatement': [
+        ('sale_month', 'DateType'),
+        ('known_month', 'DateType'),
+        ('new_lines', 'LongType'),
+        ('n_lines', 'LongType'),
+        ('net_revenue', 'DoubleType'),
+    ],
+    'customer_master_records': [
+        ('person_id', 'LongType'),
+        ('n_members', 'LongType'),
+        ('customer_first_name', 'StringType'),
+        ('customer_last_name', 'StringType'),
+        ('customer_email', 'StringType'),
+        ('customer_phone', 'StringType'),
+        ('customer_city', 'StringType'),
+        ('customer_province', 'StringType'),
+        ('customer_loyalty_tier', 'StringType'),
+        ('customer_since', 'TimestampNTZType'),
+    ],
+    'delivery_date_order': [
+        ('src_pos', 'LongType'),
+        ('file_id', 'LongType'),
+        ('date_order', 'StringType'),
+        ('transaction_date', 'TimestampNTZType'),
+    ],
+    'customer_rolling_spend': [
+        ('sale_id', 'LongType'),
+        ('customer_email', 'StringType'),
+        ('transaction_date', 'TimestampNTZType'),
+        ('lines_28d', 'LongType'),
+        ('spend_28d', 'DoubleType'),
+    ],
+    'customers_any_period': [
+        ('all_regions', 'BooleanType'),
+        ('store_region', 'StringType'),
+        ('from_month', 'DateType'),
+        ('to_month', 'DateType'),
+        ('customers', 'LongType'),
+    ],
+    'misspelt_customer_names': [
+        ('name_a', 'StringType'),
+        ('name_b', 'StringType'),
+        ('persons_a', 'LongType'),
+        ('persons_b', 'LongType'),
+        ('same_person', 'BooleanType'),
+    ],
     'allocate_basket_discounts': [
         ('sale_id', 'LongType'),
         ('transaction_id', 'LongType'),

@@ -16,11 +16,23 @@ from tillstar.operators.sketches import approx_distinct_by, approx_quantiles_by,
 from tillstar.plans import analytics as A
 from tillstar.plans import quality as Q
 from tillstar.plans import sqlgate as G
-from tillstar.plans.baskets import allocate_basket_discounts, basket_total_reconciliation, repair_missing_measures
+from tillstar.plans.baskets import (
+    allocate_basket_discounts,
+    basket_total_reconciliation,
+    products_bought_together,
+    repair_missing_measures,
+)
 from tillstar.plans.checks import star_roundtrip_check
 from tillstar.plans.clean import dedupe_raw_lines
+from tillstar.plans.customers import customer_rolling_spend, customers_any_period, monthly_customers
+from tillstar.plans.deliveries import apply_corrected_deliveries, delivery_date_order, month_close_restatement
 from tillstar.plans.forecast import weekly_units_forecast
-from tillstar.plans.identity import customer_identity_resolution, customer_lifetime_value
+from tillstar.plans.identity import (
+    customer_identity_resolution,
+    customer_lifetime_value,
+    customer_master_records,
+    misspelt_customer_names,
+)
 from tillstar.plans.refresh import RefreshResult, full_refresh
 from tillstar.plans.star import star_lines
 from tillstar.schema import POS
@@ -443,6 +455,60 @@ def run_load_star_database(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table_jdbc(spark, url, "sales", props)
 
 
+# Corrections and late knowledge ---------------------------------------------------
+
+
+def run_apply_corrected_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Republish the star from each file's current delivery alone; report what each correction changed."""
+    return apply_corrected_deliveries(table(spark, tables_dir, "extract_files"), extract(spark, tables_dir), scratch_path(spark, "corrected"))
+
+
+def run_month_close_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue of each sales month as known at the end of each month of delivery."""
+    return month_close_restatement(table(spark, tables_dir, "extract_files"), staged(spark, tables_dir))
+
+
+def run_delivery_date_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line's date, read in the order that its delivery uses; the evidence is written beside it."""
+    lines, evidence = delivery_date_order(staged(spark, tables_dir))
+    evidence.write.parquet(scratch_path(spark, "date-order-evidence"))
+    return lines
+
+
+# Customers and baskets ------------------------------------------------------------
+
+
+def run_products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SKUs bought together, how often, and how much more often than by chance."""
+    t = _tables(spark, tables_dir)
+    return products_bought_together(t["sales"], t["products"], t["transactions"])
+
+
+def run_customer_master_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per person with the latest known value of each customer attribute."""
+    result = published(spark, tables_dir)
+    return customer_master_records(result.star.lines, staged(spark, tables_dir), result.tables["sales"], result.tables["customers"])
+
+
+def run_misspelt_customer_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer names one typing error apart, as candidates for customers who are in the warehouse twice."""
+    return misspelt_customer_names(_tables(spark, tables_dir)["customers"])
+
+
+def run_customer_rolling_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each customer had spent in the 28 days up to each purchase."""
+    t = _tables(spark, tables_dir)
+    return customer_rolling_spend(t["sales"], t["customers"], t["transactions"])
+
+
+def run_customers_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct customers of every period of months, from bitmaps that are written for reuse."""
+    t = _tables(spark, tables_dir)
+    path = scratch_path(spark, "monthly-customers")
+    monthly_customers(t["sales"], t["customers"], t["stores"], t["transactions"]).write.parquet(path)
+    return customers_any_period(spark.read.parquet(path))
+
+
 # Streams over deliveries ------------------------------------------------------------
 
 

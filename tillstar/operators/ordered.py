@@ -64,3 +64,36 @@ def with_preceding(
     )
     out = combined.withColumn("_before", F.filter(before, lambda x: x.isNotNull()))
     return out.where(~F.col("_context")).drop("_context", "_chunk")
+
+
+def running_totals(df: DataFrame, key: str, order: str, values: list[str], chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Replace ``values`` by their sums over all rows of the key up to and including each ``order``.
+
+    ``df`` has one row per (key, order), and ``order`` is integral. Sums run within chunks
+    of ``chunk`` order values. What came before a chunk is carried in from the chunks'
+    totals, so a key with very many rows is spread over many tasks.
+    """
+    rows = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk)).cast("long"))
+    totals = rows.groupBy(key, "_chunk").agg(*(F.sum(v).alias(v) for v in values))
+    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(key, "_chunk", *(F.sum(v).over(earlier).alias(f"_before_{v}") for v in values))
+    within = Window.partitionBy(key, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {v: F.sum(v).over(within) for v in values}
+    joined = rows.withColumns(sums).join(carried, [key, "_chunk"])
+    return joined.select(
+        *(c for c in df.columns if c not in values),
+        *((F.coalesce(F.col(v), F.lit(0)) + F.coalesce(F.col(f"_before_{v}"), F.lit(0))).alias(v) for v in values),
+    )
+
+
+def rolling_totals(df: DataFrame, key: str, order: str, values: list[str], span: int) -> DataFrame:
+    """Replace ``values`` by their sums over the rows of the key less than ``span`` before each ``order``, and at it.
+
+    ``df`` has one row per (key, order). Each row enters the running total at its own place
+    and leaves it ``span`` later. This costs the same for any number of rows in the span,
+    where a window frame would add them up again for each row.
+    """
+    leaving = df.select(key, (F.col(order) + span).alias(order), *((-F.col(v)).alias(v) for v in values), F.lit(False).alias("_own"))
+    moves = df.select(key, order, *values, F.lit(True).alias("_own")).unionByName(leaving)
+    steps = moves.groupBy(key, order).agg(*(F.sum(v).alias(v) for v in values), F.max("_own").alias("_own"))
+    return running_totals(steps, key, order, values, span).where("_own").drop("_own")

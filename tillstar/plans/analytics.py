@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.numbers import exact_sum
+from tillstar.operators.intervals import periods_on_day
 from tillstar.operators.ordered import with_preceding
 from tillstar.operators.quantiles import with_prefix_sum
 
@@ -200,6 +201,26 @@ def sku_price_history(sales: DataFrame, products: DataFrame, transactions: DataF
     return per_price.withColumn("_prices", prices).where(F.col("_prices") >= 2).drop("_prices")
 
 
+def price_in_force_at_sale(sales: DataFrame, products: DataFrame, transactions: DataFrame, price_list: DataFrame) -> DataFrame:
+    """Each dated line's price against the lowest listed price of its SKU in force that day.
+
+    ``price_list`` has ``sku``, ``unit_price``, ``valid_from`` and ``valid_to`` (both days
+    included; null: no end), and periods may overlap. The list is searched once per SKU and
+    day, not per line. ``overcharge`` is what the line cost more than at the listed price.
+    """
+    lines = _lines(
+        sales.select("sale_id", "product_id", "transaction_id", "qty"),
+        products=products.select("product_id", "sku", F.col("unit_price").alias("charged_price")),
+        transactions=transactions.select("transaction_id", F.to_date("transaction_date").alias("_day")),
+    ).where("sku IS NOT NULL AND _day IS NOT NULL")
+    listed = periods_on_day(lines.select("sku", "_day").distinct(), price_list, "sku", "_day", "valid_from", "valid_to")
+    lowest = listed.groupBy("sku", "_day").agg(F.count(F.lit(1)).alias("_n"), F.min("unit_price").alias("list_price"))
+    return lines.join(lowest, ["sku", "_day"], "left").select(
+        "sale_id", "sku", "charged_price", F.coalesce("_n", F.lit(0)).cast("long").alias("prices_in_force"), "list_price",
+        (F.col("qty") * (F.col("charged_price") - F.col("list_price"))).alias("overcharge"),
+    )
+
+
 def weekly_store_sku_units(sales: DataFrame, stores: DataFrame, products: DataFrame, transactions: DataFrame) -> DataFrame:
     """Weekly (Monday-start) units, revenue and lines per store name and SKU."""
     lines = _lines(

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.pairs import count_pairs
 from tillstar.plans.analytics import money_sum
+from tillstar.session import materialize
 
 
 def basket_total_reconciliation(sales: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -70,3 +72,24 @@ def repair_missing_measures(sales: DataFrame, products: DataFrame) -> DataFrame:
     }
     repaired = F.coalesce(*(F.when(value.isNotNull(), F.lit(name)) for name, value in found.items()))
     return lines.select("sale_id", *(F.coalesce(F.col(name), value).alias(name) for name, value in found.items()), repaired.alias("repaired"))
+
+
+def products_bought_together(sales: DataFrame, products: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Each two SKUs sold in the same basket: how many baskets have both, and each of them, and the lift.
+
+    ``lift`` is how much more often they meet than by chance. Refunds and lines without a
+    SKU are left out; a SKU counts once per basket. ``sku_a`` is the smaller of the two.
+    """
+    sold = transactions.where("transaction_type = 'Sale'").select("transaction_id")
+    named = products.where("sku IS NOT NULL").select("product_id", "sku")
+    lines = sales.select("transaction_id", "product_id").join(named, "product_id").join(sold, "transaction_id")
+    baskets = materialize(lines.select("transaction_id", "sku").distinct())
+    n = baskets.select(F.count_distinct("transaction_id")).scalar()
+    pairs = count_pairs(baskets, "transaction_id", "sku").select(
+        F.col("item_a").alias("sku_a"), F.col("item_b").alias("sku_b"), F.col("groups").alias("baskets_together")
+    )
+    counts = baskets.groupBy("sku").agg(F.count(F.lit(1)).alias("_n"))
+    for side in ("a", "b"):
+        pairs = pairs.join(counts.select(F.col("sku").alias(f"sku_{side}"), F.col("_n").alias(f"baskets_{side}")), f"sku_{side}")
+    lift = F.col("baskets_together") * n / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
+    return pairs.select("sku_a", "sku_b", "baskets_together", "baskets_a", "baskets_b", lift.alias("lift"))

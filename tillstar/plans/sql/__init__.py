@@ -23,10 +23,11 @@ def available() -> list[str]:
     )
 
 
+def star_sql(query: str) -> str:
+    """DuckDB text of a query over the star: the star's CTEs followed by ``query``."""
+    return f"{_text('star_from_extract').rstrip()}\n{query.strip()}"
+
+
 def duckdb_sql(name: str) -> str:
-    """Full DuckDB text of a report: the star's CTEs followed by the report's query."""
-    prefix = _text("star_from_extract").rstrip()
-    tail = _text(name).strip()
-    if tail.startswith(","):
-        return f"{prefix}\n{tail}"
-    return f"{prefix}\n{tail}"
+    """Full DuckDB text of a report."""
+    return star_sql(_text(name))
