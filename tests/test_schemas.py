@@ -7,6 +7,19 @@ from tillstar import jobs
 
 # Column names and types of each job's result.
 SCHEMAS = {
+    'delivery_drift_report': [
+        ('file_id', 'LongType'),
+        ('column_name', 'StringType'),
+        ('n', 'LongType'),
+        ('missing', 'LongType'),
+        ('earlier_n', 'LongType'),
+        ('median', 'DoubleType'),
+        ('drift', 'DoubleType'),
+    ],
+    'stream_refund_check': [
+        ('refund_src_pos', 'LongType'),
+        ('sale_src_pos', 'LongType'),
+    ],
     'products_bought_together': [
         ('sku_a', 'StringType'),
         ('sku_b', 'StringType'),

@@ -26,6 +26,7 @@ from tillstar.plans.checks import star_roundtrip_check
 from tillstar.plans.clean import dedupe_raw_lines
 from tillstar.plans.customers import customer_rolling_spend, customers_any_period, monthly_customers
 from tillstar.plans.deliveries import apply_corrected_deliveries, delivery_date_order, month_close_restatement
+from tillstar.plans.drift import delivery_drift_report, delivery_summaries
 from tillstar.plans.forecast import weekly_units_forecast
 from tillstar.plans.identity import (
     customer_identity_resolution,
@@ -45,6 +46,7 @@ from tillstar.streaming.arrival_refresh import file_arrival_refresh
 from tillstar.streaming.hourly_revenue import stream_hourly_store_revenue
 from tillstar.streaming.incremental import append_files_to_star
 from tillstar.streaming.new_customers import stream_new_customers_per_file
+from tillstar.streaming.refund_check import stream_refund_check
 from tillstar.streaming.running_totals import stream_running_store_totals
 
 _lock = threading.Lock()
@@ -475,6 +477,13 @@ def run_delivery_date_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines
 
 
+def run_delivery_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drift of each delivery's measures from all earlier deliveries, from summaries that are written for later ones."""
+    path = scratch_path(spark, "delivery-summaries")
+    delivery_summaries(staged(spark, tables_dir)).write.parquet(path)
+    return delivery_drift_report(spark.read.parquet(path), table(spark, tables_dir, "extract_files"))
+
+
 # Customers and baskets ------------------------------------------------------------
 
 
@@ -547,3 +556,8 @@ def run_stream_new_customers_per_file(spark: SparkSession, tables_dir: str) -> D
     return stream_new_customers_per_file(
         spark, _lines_glob(tables_dir), table(spark, tables_dir, "extract_files"), scratch_path(spark, "new-emails")
     )
+
+
+def run_stream_refund_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the extract lines; each refund with the latest recent sale of its SKU to its customer."""
+    return stream_refund_check(spark, _lines_glob(tables_dir), table(spark, tables_dir, "extract_files"), scratch_path(spark, "refunds"))
