@@ -171,3 +171,11 @@ def test_hourly_revenue_survives_restart(spark, small_dir, scratch):
     whole = jobs.run_stream_hourly_store_revenue(spark, small_dir).toPandas()
     cols = list(whole.columns)
     assert rows(resumed, cols) == rows(whole, cols)
+
+
+def test_a_changed_extract_gives_a_new_star(spark, small_dir, scratch):
+    lines = spark.read.parquet(f"{small_dir}/pos_extract.parquet")
+    for n in (30, 50):
+        lines.where(F.col("src_pos") < lines.agg(F.min("src_pos")).first()[0] + n).write.mode("overwrite").parquet(f"{scratch}/pos_extract.parquet")
+        result = jobs.published(spark, scratch)
+        assert result.counts["rows"] == n and jobs.published(spark, scratch) is result

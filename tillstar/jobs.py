@@ -3,7 +3,7 @@
 The folder holds ``pos_extract.parquet``, ``extract_files.parquet`` and
 ``sql_requests.parquet``. Reports over the star first run the full refresh into
 a warehouse under the shared checkpoint folder; within one application the star
-of a folder is built once and reused by later reports.
+of a folder is built once and reused by later reports, until the folder's extract changes.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.operators.sketches import approx_distinct_by, approx_quantiles_by, frequent_items
 from tillstar.plans import analytics as A
@@ -50,7 +51,7 @@ from tillstar.streaming.refund_check import stream_refund_check
 from tillstar.streaming.running_totals import stream_running_store_totals
 
 _lock = threading.Lock()
-_published: dict[tuple[str, str], RefreshResult] = {}
+_published: dict[tuple[str, str, int, int], RefreshResult] = {}
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -67,9 +68,15 @@ def staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage_lines(extract(spark, tables_dir), keep=("file_id", "line_no"))
 
 
+def _extract_version(spark: SparkSession, tables_dir: str) -> tuple[int, int]:
+    """Number of the extract's files, and a digest of their names, sizes and times. Their contents aren't read."""
+    files = spark.read.format("binaryFile").load(f"{tables_dir.rstrip('/')}/pos_extract.parquet").select("path", "length", "modificationTime")
+    return tuple(files.agg(F.count(F.lit(1)), F.coalesce(F.bit_xor(F.xxhash64("*")), F.lit(0))).first())
+
+
 def published(spark: SparkSession, tables_dir: str) -> RefreshResult:
-    """The full refresh of the folder's extract, run once per application and folder."""
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+    """The full refresh of the folder's extract, run once per application, folder and state of its files."""
+    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), *_extract_version(spark, tables_dir))
     with _lock:
         if key not in _published:
             root = scratch_path(spark, "warehouse")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.session import materialize
+from tillstar.session import stored
 
 _TAG = "_row_tag"
 _PART = "_key_part"
@@ -18,8 +18,8 @@ def with_dense_key(df: DataFrame, order_col: str, key_col: str) -> tuple[DataFra
     A global ``row_number()`` would pull every row into one task. Instead rows are
     range-partitioned on the order column and sorted within each partition; each
     row's index inside its partition comes from ``monotonically_increasing_id``.
-    The result is materialised, because range bounds are sampled and could differ
-    if the plan ran again. Per-partition row counts (one small row per partition,
+    The result is written once, because range bounds are sampled and could differ
+    if the plan ran again; readers of the keyed rows then scan only their columns. Per-partition row counts (one small row per partition,
     never the data) give each partition's offset; that table is broadcast back.
 
     Returns the keyed frame, key first, and the number of rows N.
@@ -29,7 +29,7 @@ def with_dense_key(df: DataFrame, order_col: str, key_col: str) -> tuple[DataFra
         .sortWithinPartitions(order_col)
         .withColumn(_TAG, F.monotonically_increasing_id())
     )
-    ranged = materialize(ranged)
+    ranged = stored(ranged, "keyed")
     # One row per partition: a table bounded by the partition count, not the data.
     counts = (
         ranged.groupBy(F.shiftright(F.col(_TAG), 33).alias(_PART))

@@ -46,3 +46,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the shared checkpoint folder for a job's own output."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/tillstar-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet to the shared folder and read it back.
+
+    Like :func:`materialize`, but later steps read only the columns that they need.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
