@@ -61,3 +61,15 @@ def test_empty_tables(spark):
     assert drop_contaminated(documents, none).count() == 1
     items = spark.createDataFrame([(1, "some words in a text")], "item_id long, text string")
     assert find_items(documents.limit(0), items).count() == 0
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    chinese, thai, short = "请问下列哪一个城市是法国的首都并且位于塞纳河畔呢？请选择正确的答案", "ประเทศใดมีประชากรมากที่สุดในโลก", "Quokkas adore zeppelins"
+    benchmark = spark.createDataFrame([(1, chinese), (2, thai), (3, short), (4, "the end"), (5, "a b c d")], "item_id long, text string")
+    rows = [
+        (1, f"前言在此。{chinese}其余的文字继续。"), (2, f"abc {thai} def"), (3, f"They say quokkas adore zeppelins."), (4, "quokkas adore big zeppelins at the end"),
+        (5, chinese[:10] + "其他内容完全不同而且很长很长的一段文字在这里"), (6, f"x{chinese[:15]}的{chinese[16:]}"), (7, thai[:9]), (8, "𠀀𠀁 é 日"), (9, ""),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in find_items(docs, benchmark).collect()) == [(1, 1), (2, 2), (3, 3), (6, 1)]
+    assert {r.doc_id for r in drop_contaminated(docs, benchmark).collect()} == {4, 5, 7, 8, 9}

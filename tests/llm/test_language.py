@@ -33,3 +33,10 @@ def test_nothing_or_one_language_to_learn(spark):
     df = spark.createDataFrame([(1, "a b", "en")], "doc_id long, text string, lang string")
     assert [r.lang_pred for r in predict(df, train(df)).collect()] == ["en"]
     assert [r.lang_pred for r in predict(df, train(df.limit(0))).collect()] == ["und"]
+
+
+def test_a_language_with_one_much_copied_text_is_learned(spark):
+    rng = random.Random(4)
+    rows = [(i, sentences(rng, "en", 30), "en") for i in range(60)] + [(100 + i, "zażółć gęślą jaźń " * 5, "pl") for i in range(200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert [r.lang_pred for r in predict(df.where("doc_id IN (0, 100)"), train(df, examples=20)).orderBy("document.doc_id").collect()] == ["en", "pl"]

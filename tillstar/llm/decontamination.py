@@ -27,8 +27,10 @@ from tillstar.llm.text_arrays import LOWER, Block, blocks
 
 #: Everything but letters, digits and the bytes of characters beyond ASCII parts words.
 _GAPS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
-#: Shorter items occur by chance and identify nothing.
-LEAST_WORDS = 5
+#: First two bytes of characters from scripts without spaces: Thai and Lao, Myanmar, Khmer, kana, and Chinese characters.
+_UNSPACED = ((0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE380, 0xE9BF), (0xF0A0, 0xF0B3))
+#: Items of one or two words occur by chance and identify nothing. Those under five words allow no edits.
+LEAST_WORDS = 3
 #: Bytes of benchmark text that one pass over the documents takes along.
 PASS_BYTES = 16 << 20
 #: Walks over each window, samples of each walk, and steps of each sample.
@@ -38,6 +40,23 @@ _WALKED = 1 << 20
 _NEXT = np.uint64(0x9E3779B97F4A7C15)
 
 
+def words_of(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin and end of each word, and the words before each text; a character of a script without spaces is a word."""
+    begin, end, before = block.words(_GAPS)
+    if len(block.data) < 2 or block.data.max() < 0xE0:
+        return begin, end, before
+    first_two = block.data[:-1].astype(np.int32) << 8 | block.data[1:]
+    single = np.flatnonzero(np.any([(first_two >= low) & (first_two <= high) for low, high in _UNSPACED], axis=0))
+    if not len(single):
+        return begin, end, before
+    after = single + np.where(block.data[single] == 0xF0, 4, 3)
+    cuts = np.unique(np.concatenate([begin, single, after]))
+    own = np.searchsorted(begin, cuts, "right") - 1
+    inside = (own >= 0) & (cuts < end[own])
+    cuts, own = cuts[inside], own[inside]
+    return cuts, np.minimum(np.append(cuts[1:], len(block.data)), end[own]), np.append(np.searchsorted(cuts, block.starts), len(cuts))
+
+
 def _pairs(words: np.ndarray) -> np.ndarray:
     return (words[:-1] * _NEXT + words[1:]) * _NEXT
 
@@ -130,7 +149,7 @@ class Items:
 
     def found_in(self, block: Block) -> Iterator[tuple[int, int, int]]:
         """(text's place in the block, item's place, edits) of every item in the block, once per text."""
-        begin, end, before = block.words(_GAPS)
+        begin, end, before = words_of(block)
         if len(begin) < 2:
             return
         words = block.hashes(begin, end)
@@ -182,7 +201,7 @@ def _passes(benchmark: DataFrame, share: float) -> Iterator[Items]:
         items = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow().combine_chunks()
         for batch in items.to_batches():
             for b in blocks(batch["text"], LOWER):
-                begin, end, before = b.words(_GAPS)
+                begin, end, before = words_of(b)
                 codes = b.hashes(begin, end)
                 for i, (low, high) in enumerate(zip(before[:-1], before[1:]), b.first):
                     if high - low >= LEAST_WORDS:
@@ -197,7 +216,8 @@ def find_items(documents: DataFrame, benchmark: DataFrame, similarity: float = 0
 
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``.
     Up to ``1 - similarity`` of an item's words may be inserted, dropped or replaced.
-    Case and punctuation don't count; items under five words and null texts are passed over.
+    Case and punctuation don't count, and each character of a script without spaces is a
+    word. Items under three words and null texts are passed over.
     Returns ``doc_id``, ``item_id``, ``item_words`` and ``edits``.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))

@@ -87,11 +87,12 @@ def _machine(examples: DataFrame, positive: list[str], negative: list[str]) -> t
 def train(documents: DataFrame, examples: int = EXAMPLES) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows without either are left out.
 
-    About ``examples`` documents of each language are used, chosen by a hash of their
-    text; a language with fewer is used whole. The machines are fitted by Spark.
+    About ``examples`` different texts of each language are used, chosen by a hash; a
+    language with fewer is used whole. Copies of a text count once, so a much-copied text
+    can't crowd out the others. The machines are fitted by Spark.
     """
     known = documents.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    counts = dict(known.groupBy("lang").count().collect())
+    counts = dict(known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).collect())
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
     chosen = [(F.col("lang") == lang) & (place < int(min(1.0, examples / n) * (1 << 30))) for lang, n in counts.items()]
 
@@ -107,7 +108,7 @@ def train(documents: DataFrame, examples: int = EXAMPLES) -> LanguageModel:
     picked = chosen[0]
     for c in chosen[1:]:
         picked = picked | c
-    rows = stored(known.where(picked).select("lang", F.col("text").cast("binary").alias("text")).mapInArrow(shares, "lang string, features array<double>"), "language-examples")
+    rows = stored(known.where(picked).distinct().select("lang", F.col("text").cast("binary").alias("text")).mapInArrow(shares, "lang string, features array<double>"), "language-examples")
     languages = sorted(r.lang for r in rows.select("lang").distinct().collect())
     names = sorted({family(x) for x in languages})
     members = [[x for x in languages if family(x) == name] for name in names]
