@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from tillstar.llm.language import family, predict, train, with_language
 
 WORDS = {
@@ -25,7 +27,10 @@ def test_held_out_texts_and_odd_rows(spark):
     odd = spark.createDataFrame([(1, None), (1, ""), (None, "12 % ."), (4, "é"), (5, "der und " * 100_000), (5, "日本")], "doc_id long, text string")
     found = [r.lang_pred for r in predict(odd.coalesce(1), model).collect()]
     assert found[:3] == ["und"] * 3 and found[4] == "de" and set(found[3:]) <= set(WORDS)
-    assert with_language(odd, model).columns == odd.columns and with_language(odd, model).count() == 3
+    labelled = odd.withColumn("lang", F.when(F.col("text") == "é", "zz"))
+    kept = with_language(labelled.coalesce(1), model)
+    assert kept.columns == labelled.columns and [r.lang for r in kept.collect()][:2] == ["zz", "de"] and kept.count() == 3
+    assert with_language(labelled.limit(0), model).count() == 0
     assert predict(odd.limit(0), model).count() == 0
 
 

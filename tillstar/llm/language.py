@@ -122,6 +122,24 @@ def _has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
+def _languages_of(b: Block, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """The most likely language of each text of a block, and its score."""
+    code = _features(b)
+    size = np.maximum(b.ends - b.starts, 1)
+
+    def mean(weights):
+        sums = np.append(0.0, np.cumsum(weights[code]))
+        return (sums[b.ends] - sums[b.starts]) / size
+
+    best, sure = model.families.pick(mean)
+    names, scores = np.empty(len(best), object), np.zeros(len(best))
+    for f, own in enumerate(model.languages):
+        which, certain = own.pick(mean)
+        names[best == f] = np.array(own.classes, object)[which[best == f]]
+        scores[best == f] = (sure * certain)[best == f]
+    return names, scores
+
+
 def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per row of ``documents``: ``document`` (its columns), ``lang_pred`` and ``score``.
 
@@ -132,19 +150,7 @@ def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def predicted(batches):
         for x in batches:
             for b in blocks(x["text"], _LETTERS):
-                code = _features(b)
-                size = np.maximum(b.ends - b.starts, 1)
-
-                def mean(weights):
-                    sums = np.append(0.0, np.cumsum(weights[code]))
-                    return (sums[b.ends] - sums[b.starts]) / size
-
-                best, sure = model.families.pick(mean)
-                names, scores = np.empty(len(best), object), np.zeros(len(best))
-                for f, own in enumerate(model.languages):
-                    which, certain = own.pick(mean)
-                    names[best == f] = np.array(own.classes, object)[which[best == f]]
-                    scores[best == f] = (sure * certain)[best == f]
+                names, scores = _languages_of(b, model)
                 lettered = x["lettered"][b.first : b.last].to_numpy(zero_copy_only=False)
                 names[~lettered], scores[~lettered] = UNDETERMINED, 0.0
                 yield pa.RecordBatch.from_arrays([x["document"][b.first : b.last], pa.array(names, pa.string()), pa.array(scores)], names=["document", "lang_pred", "score"])
@@ -155,13 +161,22 @@ def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose language can be told: those with at least one letter. All columns stay as they are.
+    """The documents whose language can be told, those with at least one letter; a missing ``lang`` is filled in.
 
-    If nothing was learned, as from a corpus without labels, every text with a letter stays too.
+    Labelled rows keep their ``lang``, and all other columns stay as they are. If nothing
+    was learned, as from a corpus without labels, a missing ``lang`` stays null. Only the
+    texts are sent to Python, and only the languages come back.
     """
+    told = documents.where(_has_letter())
     if not model.languages:
-        return documents.where(_has_letter())
-    return predict(documents, model).where(F.col("lang_pred") != UNDETERMINED).select("document.*")
+        return told
+
+    @F.arrow_udf("string")
+    def language_of(texts: pa.Array) -> pa.Array:
+        names = [_languages_of(b, model)[0] for b in blocks(texts, _LETTERS)]
+        return pa.array(np.concatenate(names) if names else [], pa.string())
+
+    return told.withColumn("lang", F.coalesce("lang", language_of(F.col("text").cast("binary"))))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
