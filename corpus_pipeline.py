@@ -1,8 +1,8 @@
 """Prepare the table ``documents`` for training a language model.
 
-Documents without a recognisable language go, one of each group of near duplicates
-stays, passages that occur earlier in the corpus are cut out, documents with benchmark
-items go, and the rest is packed into token sequences.
+Documents without a letter go and the others' missing languages are filled in, one of
+each group of near duplicates stays, passages that occur earlier in the corpus are cut
+out, documents with benchmark items go, and the rest is packed into token sequences.
 
 Each stage takes (spark, docs, tables_dir) and returns a DataFrame. It is written as
 Parquet and read back before the next stage, so a lost executor repeats one stage's tasks
@@ -20,7 +20,7 @@ from tillstar.llm.documents import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: texts that are null or have no letter."""
+    """Fill in missing languages; drop documents whose language can't be told, null texts and those without a letter."""
     return language.with_language(docs, language.train(docs))
 
 
