@@ -7,6 +7,43 @@ from tillstar import jobs
 
 # Column names and types of each job's result.
 SCHEMAS = {
+    'refresh_run_log': [
+        ('step_no', 'LongType'),
+        ('status', 'StringType'),
+        ('table_name', 'StringType'),
+        ('progress', 'LongType'),
+        ('records', 'LongType'),
+        ('seconds', 'DoubleType'),
+    ],
+    'pseudonymised_star': [
+        ('customer_id', 'LongType'),
+        ('customer_first_name', 'StringType'),
+        ('customer_last_name', 'StringType'),
+        ('customer_email', 'StringType'),
+        ('customer_phone', 'StringType'),
+        ('customer_city', 'StringType'),
+        ('customer_province', 'StringType'),
+        ('customer_loyalty_tier', 'StringType'),
+        ('customer_since', 'TimestampNTZType'),
+    ],
+    'supplier_order_proposals': [
+        ('store_name', 'StringType'),
+        ('sku', 'StringType'),
+        ('supplier', 'StringType'),
+        ('units_28d', 'DoubleType'),
+        ('order_units', 'LongType'),
+        ('cost_price', 'DoubleType'),
+        ('order_value', 'DoubleType'),
+    ],
+    'weekly_units_forecast_backtest': [
+        ('store_name', 'StringType'),
+        ('n_series', 'LongType'),
+        ('actual_units', 'DoubleType'),
+        ('forecast_units', 'DoubleType'),
+        ('abs_error', 'DoubleType'),
+        ('squared_error', 'DoubleType'),
+        ('naive_squared_error', 'DoubleType'),
+    ],
     'delivery_drift_report': [
         ('file_id', 'LongType'),
         ('column_name', 'StringType'),

@@ -8,6 +8,7 @@ of a folder is built once and reused by later reports, until the folder's extrac
 
 from __future__ import annotations
 
+import secrets
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,14 +29,17 @@ from tillstar.plans.clean import dedupe_raw_lines
 from tillstar.plans.customers import customer_rolling_spend, customers_any_period, monthly_customers
 from tillstar.plans.deliveries import apply_corrected_deliveries, delivery_date_order, month_close_restatement
 from tillstar.plans.drift import delivery_drift_report, delivery_summaries
-from tillstar.plans.forecast import weekly_units_forecast
+from tillstar.plans.forecast import weekly_units_forecast, weekly_units_forecast_backtest
 from tillstar.plans.identity import (
     customer_identity_resolution,
     customer_lifetime_value,
     customer_master_records,
     misspelt_customer_names,
 )
+from tillstar.plans.orders import supplier_order_proposals
+from tillstar.plans.privacy import pseudonymised_star
 from tillstar.plans.refresh import RefreshResult, full_refresh
+from tillstar.plans.runlog import read_run_log
 from tillstar.plans.star import star_lines
 from tillstar.schema import POS
 from tillstar.session import scratch_path
@@ -152,6 +156,23 @@ def run_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.report(spark)
 
 
+def run_refresh_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run a fresh full refresh and return the log of its steps."""
+    root = scratch_path(spark, "logged-refresh")
+    full_refresh(extract(spark, tables_dir), f"{root}/staging", f"{root}/star", log_path=f"{root}/log")
+    return read_run_log(spark, f"{root}/log")
+
+
+def run_pseudonymised_star(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Publish a copy of the star without people's names and contacts; return its customers table.
+
+    The secret comes from the argument or the session's ``spark.tillstar.pseudonym.secret``.
+    Without either, a new one is drawn and forgotten, so that nobody can link the copy to people.
+    """
+    secret = secret or spark.conf.get("spark.tillstar.pseudonym.secret", None) or secrets.token_hex(32)
+    return pseudonymised_star(spark, _tables(spark, tables_dir), secret, scratch_path(spark, "pseudonymised"))["customers"]
+
+
 def run_customer_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published customers table."""
     return _tables(spark, tables_dir)["customers"]
@@ -282,6 +303,12 @@ def run_low_stock_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.low_stock_latest(t["sales"], t["stores"], t["products"], t["transactions"])
 
 
+def run_supplier_order_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each store should order from which supplier to cover four more weeks."""
+    t = _tables(spark, tables_dir)
+    return supplier_order_proposals(run_low_stock_latest(spark, tables_dir), t["sales"], t["stores"], t["products"], t["transactions"])
+
+
 def run_customer_tier_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Emails whose members carry more than one loyalty tier."""
     return A.customer_tier_changes(_tables(spark, tables_dir)["customers"])
@@ -454,6 +481,12 @@ def run_weekly_units_forecast(spark: SparkSession, tables_dir: str) -> DataFrame
     return weekly_units_forecast(t["sales"], t["stores"], t["products"], t["transactions"])
 
 
+def run_weekly_units_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the weekly forecast misses the last four whole weeks, per store."""
+    t = _tables(spark, tables_dir)
+    return weekly_units_forecast_backtest(t["sales"], t["stores"], t["products"], t["transactions"])
+
+
 def run_load_star_database(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the star into an in-process Derby database private to this job; read sales back."""
     import uuid

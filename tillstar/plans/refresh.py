@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.plans.clean import clean_extract
+from tillstar.plans.runlog import RunLog
 from tillstar.plans.star import Star, build_star
 from tillstar.schema import STAR_TABLES
 from tillstar.sources.extract import stage_lines, write_staging
@@ -32,19 +33,23 @@ class RefreshResult:
         return spark.createDataFrame([row], ", ".join(f"{c} long" for c in REPORT_COLUMNS))
 
 
-def full_refresh(raw: DataFrame, staging_path: str, warehouse: str) -> RefreshResult:
+def full_refresh(raw: DataFrame, staging_path: str, warehouse: str, log_path: str | None = None) -> RefreshResult:
     """Stage, clean, model and publish; each table replaces its previous contents.
 
     The staging copy is written and checked first. The cleaned lines are
     materialised once and feed all five builders. Tables are written dimensions
     first and sales last, then registered as views under their names. The run
     report (row counts and elapsed seconds) is also written next to the tables.
+    With ``log_path``, each finished step is logged there at once (see :mod:`tillstar.plans.runlog`).
     """
     spark = raw.sparkSession
     started = time.monotonic()
+    log = RunLog(spark, log_path)
     staged, rows = write_staging(stage_lines(raw), staging_path)
+    log.staged(rows)
     star = build_star(clean_extract(staged))
-    written = publish_tables(star.tables(), warehouse)
+    log.cleaned(star.line_count)
+    written = publish_tables(star.tables(), warehouse, on_written=log.published)
     tables = read_star(spark, warehouse, register=True)
     elapsed = round(time.monotonic() - started, 2)
     counts = {"rows": rows, **{t: written[t] for t in STAR_TABLES}}
@@ -52,4 +57,5 @@ def full_refresh(raw: DataFrame, staging_path: str, warehouse: str) -> RefreshRe
     spark.createDataFrame([json.dumps(report)], "string").write.mode("overwrite").text(
         f"{warehouse.rstrip('/')}/_run_report"
     )
+    log.completed()
     return RefreshResult(star, warehouse, tables, counts, elapsed)

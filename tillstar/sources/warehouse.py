@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +23,21 @@ def write_table(df: DataFrame, path: str, if_exists: str = "replace") -> int:
     return int(seen.get["rows"])
 
 
-def publish_tables(tables: dict[str, DataFrame], warehouse: str, if_exists: str = "replace") -> dict[str, int]:
+def publish_tables(
+    tables: dict[str, DataFrame], warehouse: str, if_exists: str = "replace", on_written: Callable[[str, int], None] | None = None
+) -> dict[str, int]:
     """Write the star's tables under ``warehouse``, dimensions first and the fact last.
 
-    Returns the rows written per table.
+    Returns the rows written per table. ``on_written`` is called with each table's name
+    and rows as soon as it is written.
     """
     order = [t for t in STAR_TABLES if t in tables] + [t for t in tables if t not in STAR_TABLES]
-    return {name: write_table(tables[name], f"{warehouse.rstrip('/')}/{name}", if_exists) for name in order}
+    written = {}
+    for name in order:
+        written[name] = write_table(tables[name], f"{warehouse.rstrip('/')}/{name}", if_exists)
+        if on_written:
+            on_written(name, written[name])
+    return written
 
 
 def read_star(spark: SparkSession, warehouse: str, register: bool = True) -> dict[str, DataFrame]:
