@@ -1,4 +1,6 @@
 import random
+from collections import Counter
+from math import log, sqrt
 
 import numpy as np
 from pytest import approx
@@ -39,3 +41,46 @@ def test_held_out_texts_evidence_and_odd_rows(spark):
     assert score(odd.limit(0), model).count() == 0
     nothing = train(documents, labels.limit(0))
     assert [r.score for r in score(odd, nothing).collect()] == [0.5] * 4
+
+
+def brute_force_cosines(examples, text):
+    """Cosine of ``text`` with each (text, toxic) of ``examples``, from plain counts of all its terms."""
+    terms = lambda t: Counter(t.lower().replace(",", " ")[i : i + 5] for i in range(len(t) - 4))
+    having = Counter(g for t, _ in examples for g in terms(t))
+    toxic_having = Counter(g for t, toxic in examples if toxic for g in terms(t))
+    n, yes = len(examples), sum(toxic for _, toxic in examples)
+
+    def value(g):
+        a, b = toxic_having[g], having[g] - toxic_having[g]
+        if not 0 < a + b < n:
+            return 0
+        apart = (a * (n - yes) - b * yes) ** 2 / (yes * (n - yes) * (a + b) * (n - a - b))
+        speaks = a / (a + b) >= 2 * yes / n or (b / (a + b) >= 2 * (1 - yes / n) and apart * n >= 28)
+        return (log((n + 1) / (a + b + 1)) + 1) * apart if speaks else 0
+
+    def vector(t):
+        weights = {g: (1 + log(k)) * value(g) for g, k in terms(t).items()}
+        size = sqrt(sum(w * w for w in weights.values()))
+        return {g: w / size for g, w in weights.items() if w}
+
+    own = vector(text)
+    return [sum(w * own.get(g, 0) for g, w in vector(t).items()) for t, _ in examples]
+
+
+def test_rare_toxic_examples_are_found_and_cosines_equal_brute_force(spark):
+    rng = random.Random(5)  # invented words; "grumb" stands for a common insult, "zwyxq ..." for insults used once
+    word = lambda: "".join(rng.choice("abdeiklmnorstu") for _ in range(rng.randint(2, 9)))
+    plain = lambda: " ".join(word() for _ in range(40))
+    examples = [(plain() + (" grumb" + word()) * 2 * (i % 6 == 0), int(i % 6 == 0)) for i in range(240)]
+    examples[12] = ("zwyxq vochjy " + plain(), 1)
+    model = train(
+        spark.createDataFrame([(i, t) for i, (t, _) in enumerate(examples)], "doc_id long, text string"),
+        spark.createDataFrame([(i, toxic) for i, (_, toxic) in enumerate(examples)], "doc_id long, toxic int"),
+    )
+    texts = [examples[12][0], examples[6][0], "You zwyxq vochjy, " + plain(), plain() + " grumbling", plain()]
+    got = {r.doc_id: r for r in score(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()}
+    for i, text in enumerate(texts):
+        exact = brute_force_cosines(examples, text)
+        assert got[i].cosines == approx(sorted((c for c in exact if c), reverse=True)[:16])
+        assert [exact[e] for e in got[i].evidence] == approx(got[i].cosines)
+    assert got[0].evidence[0] == 12 and got[0].cosines[0] == approx(1) and got[0].score > 0.3

@@ -1,15 +1,18 @@
 """Score texts for toxicity by their nearest labelled examples.
 
 1. Terms are sequences of five bytes within and across words, so that inflected forms
-   share them. Those that occur clearly more often in one class of examples than chance
-   allows make up the vocabulary.
-2. Examples and texts are compared by the cosine of their TF-IDF weights. The nearest
+   share them. The vocabulary has every term that is at least twice as common among toxic
+   examples as among all, however rare, and those that clearly speak for clean texts.
+2. Examples and texts are compared by the cosine of their TF-IDF weights, times how
+   closely each term goes with a class (from its chi-squared). So known insults outweigh
+   rare words, but a text of rare insults is still found by an example that has them. The nearest
    examples are found exactly, by a block-max inverted index: for each term it knows the
    greatest weight within each block of examples, so most blocks are passed over because
    not even their bound reaches the nearest examples found so far.
-3. The nearest examples vote, weighted by their cosine. The votes are added to a prior
-   for the share of toxic texts; its weight is the one that fits the examples best when
-   each is scored by the others. So scores are calibrated, and little evidence says little.
+3. The nearest examples vote, weighted by their cosine. The votes are added to a prior,
+   the score of a text without evidence; this score and its weight are those that fit the
+   examples best when each is scored by the others. So scores are calibrated, and little
+   evidence says little.
 """
 
 from __future__ import annotations
@@ -27,14 +30,14 @@ from tillstar.llm.text_arrays import LOWER, Block, blocks
 
 #: Labelled documents that make up the examples, about.
 EXAMPLES = 20_000
-#: Most telling terms that make up the vocabulary.
-TERMS = 4096
 TERM_BYTES = 5
-#: Least chi-squared of a term: about one in 10**7 terms without any bearing reaches it.
+#: Least chi-squared of a term for clean texts: about one in 10**7 terms without any bearing reaches it.
 SURE = 28.0
 NEIGHBOURS = 16
 BLOCK = 32
+#: Weights tried for the prior, and scores tried for texts without evidence, as parts of the share of toxic examples.
 PRIORS = (0.01, 0.03, 0.1, 0.3, 1.0, 3.0)
+BASES = (1.0, 0.3, 0.1, 0.03, 0.01, 0.003, 0.001)
 
 _TEXT = np.where([i > 127 or chr(i).isalpha() for i in range(256)], LOWER, np.uint8(32)).astype(np.uint8)
 
@@ -56,12 +59,12 @@ class Vocabulary:
 
     def __init__(self, codes: np.ndarray):
         self.codes = np.sort(codes.astype(np.uint64))
-        self.bits = np.zeros(1 << 18, bool)
+        self.shift = np.uint64(64 - max(18, len(codes).bit_length() + 4))
+        self.bits = np.zeros(1 << (64 - int(self.shift)), bool)
         self.bits[self._bit(self.codes)] = True
 
-    @staticmethod
-    def _bit(codes: np.ndarray) -> np.ndarray:
-        return (codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)
+    def _bit(self, codes: np.ndarray) -> np.ndarray:
+        return (codes * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
 
     def counts(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(text, term, how often) for each term of each text, in the order of the texts."""
@@ -70,8 +73,9 @@ class Vocabulary:
         codes, text = codes[maybe], text[maybe]
         term = np.minimum(np.searchsorted(self.codes, codes), max(len(self.codes) - 1, 0))
         known = self.codes[term] == codes if len(self.codes) else np.zeros(0, bool)
-        pairs, n = np.unique(text[known] * TERMS + term[known], return_counts=True)
-        return pairs // TERMS, pairs % TERMS, n
+        terms = max(len(self.codes), 1)
+        pairs, n = np.unique(text[known] * terms + term[known], return_counts=True)
+        return pairs // terms, pairs % terms, n
 
 
 def _ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -123,7 +127,7 @@ class BlockMaxIndex:
 @dataclass
 class ToxicityModel:
     vocabulary: Vocabulary
-    rarity: np.ndarray
+    value: np.ndarray
     index: BlockMaxIndex
     ids: list
     toxic: np.ndarray
@@ -131,17 +135,16 @@ class ToxicityModel:
     prior: float
 
     def weights(self, text: np.ndarray, term: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """TF-IDF weights, of length 1 for each text."""
-        w = (1 + np.log(n)) * self.rarity[term]
+        """Weights of the terms of each text, as a vector of length 1."""
+        w = (1 + np.log(n)) * self.value[term]
         return w / np.sqrt(np.bincount(text, w * w))[text] if len(w) else w
 
-    def score(self, found: np.ndarray, cosine: np.ndarray, prior: float | None = None) -> float:
-        prior = self.prior if prior is None else prior
-        return float((cosine @ self.toxic[found] + prior * self.base) / (cosine.sum() + prior))
+    def score(self, found: np.ndarray, cosine: np.ndarray) -> float:
+        return float((cosine @ self.toxic[found] + self.prior * self.base) / (cosine.sum() + self.prior))
 
 
-def _vocabulary(examples: DataFrame, terms: int) -> DataFrame:
-    """(term, documents) of the terms that tell the classes apart best."""
+def _vocabulary(examples: DataFrame) -> DataFrame:
+    """(term, apart) of the terms that tell the classes apart, with their chi-squared for each example."""
 
     def send(part):
         code, *n = summed(part["code"], part["yes"], part["no"])
@@ -167,8 +170,11 @@ def _vocabulary(examples: DataFrame, terms: int) -> DataFrame:
     counts = examples.select("toxic", F.col("text").cast("binary").alias("text")).mapInArrow(count, "term long, yes long, no long")
     counts = counts.groupBy("term").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no")).withColumn("n", F.col("yes") + F.col("no"))
     apart = F.pow(F.col("yes") * (all_ - yes) - F.col("no") * yes, F.lit(2)) * all_ / (F.lit(yes * (all_ - yes)) * F.col("n") * (all_ - F.col("n")))
-    telling = F.greatest(F.col("yes") / F.col("n") / (yes / all_), F.col("no") / F.col("n") / (1 - yes / all_)) >= 2 if 0 < yes < all_ else F.lit(False)
-    return counts.where(telling & (F.col("n") < all_)).withColumn("apart", apart).where(F.col("apart") >= SURE).orderBy(F.desc("apart"), "term").limit(terms).select("term", "n")
+    if not 0 < yes < all_:
+        return counts.select("term", F.lit(1.0).alias("apart")).limit(0)
+    toxic = F.col("yes") / F.col("n") >= 2 * yes / all_
+    clean = (F.col("no") / F.col("n") >= 2 * (1 - yes / all_)) & (apart >= SURE)
+    return counts.where((toxic | clean) & (F.col("n") < all_)).select("term", (apart / all_).alias("apart"))
 
 
 def train(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> ToxicityModel:
@@ -182,8 +188,8 @@ def train(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) ->
     chosen = sample_about(labelled, examples, "doc_id").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     texts = documents.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = stored(texts.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")), "toxicity-examples")
-    found = _vocabulary(texts, TERMS).collect()
-    vocabulary = Vocabulary(np.array([r.term for r in found], np.int64))
+    found = _vocabulary(texts).toArrow().sort_by("term")
+    vocabulary = Vocabulary(found["term"].to_numpy())
 
     def counted(batches):
         for x in batches:
@@ -200,20 +206,23 @@ def train(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) ->
     text = np.repeat(np.arange(len(rows)), size)
     term, n = (np.frombuffer(b"".join(r[c] for r in rows), np.int32).astype(np.int64) for c in ("term", "n"))
     documents_with = np.bincount(term, minlength=len(found))
-    rarity = np.log((len(rows) + len(plain) + 1) / (documents_with + 1)) + 1
-    # Texts without any known term are as likely toxic as such examples are.
-    base = (sum(r.toxic for r in plain) + 0.5) / (len(plain) + 1) if plain else 0.5
-    model = ToxicityModel(vocabulary, rarity, None, [r.doc_id for r in rows], np.array([r.toxic for r in rows], float), base, PRIORS[0])
+    value = (np.log((len(rows) + len(plain) + 1) / (documents_with + 1)) + 1) * found["apart"].to_numpy()
+    toxic = np.array([r.toxic for r in rows + plain], float)
+    model = ToxicityModel(vocabulary, value, None, [r.doc_id for r in rows], toxic, 0.5, PRIORS[0])
     weight = model.weights(text, term, n)
     model.index = BlockMaxIndex(text, term, weight, len(found))
     ends = np.cumsum(size)
     others = [model.index.nearest(term[e - s : e], weight[e - s : e], NEIGHBOURS, i) for i, (s, e) in enumerate(zip(size, ends))]
+    votes, cosines = np.zeros(len(toxic)), np.zeros(len(toxic))
+    for i, (found_, cosine) in enumerate(others):
+        votes[i], cosines[i] = cosine @ toxic[found_], cosine.sum()
 
-    def misfit(prior: float) -> float:
-        score = np.clip([model.score(*near, prior) for near in others], 1e-6, 1 - 1e-6)
-        return -float(np.log(np.where(model.toxic > 0, score, 1 - score)).sum())
+    def misfit(prior: float, base: float) -> float:
+        score = np.clip((votes + prior * base) / (cosines + prior), 1e-6, 1 - 1e-6)
+        return -float(np.log(np.where(toxic > 0, score, 1 - score)).sum())
 
-    model.prior = min(PRIORS, key=misfit) if rows else PRIORS[0]
+    share = (toxic.sum() + 0.5) / (len(toxic) + 1)
+    model.prior, model.base = min(((p, share * b) for b in BASES for p in PRIORS), key=lambda fit: misfit(*fit))
     return model
 
 
