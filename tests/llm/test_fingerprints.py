@@ -2,8 +2,9 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tillstar.llm.fingerprints import WORDS, edited_halves, with_anchors
+from tillstar.llm.fingerprints import WORDS, _bounds_below, edited_halves, with_anchors, with_next
 
 RNG = random.Random(11)
 
@@ -48,3 +49,20 @@ def test_copies_repeated_rows_and_empty_tables(spark):
     one = edited_halves(spark.createDataFrame([(1, "a b")], "doc_id long, text string")).collect()
     assert [r.edited_sha256 for r in one] == [hashlib.sha256(b"a a").hexdigest()]
     assert edited_halves(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_far_ids_leave_no_task_with_most_rows(spark):
+    ids = [*range(5000), 10**15, -(10**17)]
+    rows = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string")
+    got = {r.doc_id: r for r in with_next(rows, ["text"]).collect()}
+    ordered = sorted(ids, reverse=True)
+    assert [got[i].next_text for i in ordered] == [str(i) for i in ordered[1:] + ordered[:1]]
+    bounds = [3, 5, 6, 9, 20, 21, 40]
+    below = spark.range(-1, 50).select("id", _bounds_below(bounds, F.col("id")).alias("n")).collect()
+    assert [r.n for r in below] == [sum(b < r.id for b in bounds) for r in below]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = with_next(rows, ["text"]).groupBy(F.spark_partition_id()).count().toPandas()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert tasks["count"].max() < 2 * len(ids) / 4

@@ -52,31 +52,34 @@ def likeness(a: str, b: str) -> Column:
     return 2 * F.size(F.array_intersect(a, b)) / (F.size(a) + F.size(b))
 
 
+def _bounds_below(bounds: list[int], key: Column) -> Column:
+    """How many of the ascending ``bounds`` are less than ``key``: first whole runs of them are compared, then one run."""
+    run = int(len(bounds) ** 0.5) + 1
+    runs = [bounds[i : i + run] for i in range(0, len(bounds), run)]
+    last = [(1 << 63) - 1]  # nothing is greater
+    below = lambda values: F.size(F.filter(values, lambda b: b < key))
+    whole = below(F.array(*(F.lit(r[-1]).cast("long") for r in [*runs, last])))
+    within = below(F.get(F.array(*(F.array(*(F.lit(b).cast("long") for b in r)) for r in [*runs, last])), whole))
+    return F.least(whole * run + within, F.lit(len(bounds)))
+
+
 def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Add ``next_<column>`` from the row with the next smaller ``doc_id``; the last row gets the first one's.
 
     A missing id counts as the smallest; rows that share an id are ordered by their text.
     Rows are cut into chunks of neighbouring ids, several for each shuffle partition, and
-    each chunk also receives the first row of the next. The chunks' bounds come from
-    counts over evenly spaced ids, so that they hold about equally many rows.
+    each chunk also receives the first row of the next. The chunks' bounds are quantiles
+    of the ids, so that they hold about equally many rows wherever the ids lie.
     """
     key, tie = F.coalesce("doc_id", F.lit(_NO_ID)), F.xxhash64("text")
-    low, high = rows.agg(F.min("doc_id"), F.max("doc_id")).first()
     chunks = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cells = 16 * chunks
-    cell = F.coalesce(F.width_bucket("doc_id", F.lit(float(low or 0)), F.lit(float(high or 0) * (1 + 1e-15) + 1), F.lit(cells)), F.lit(0))
-    counts = {int(c): n for c, n in rows.groupBy(cell.alias("cell")).count().collect()}
-    total, before, filled, chunk_of, last = sum(counts.values()), 0, -1, [], None
-    for c in range(cells + 2):
-        if counts.get(c) and (share := before * chunks // total) != last:
-            filled, last = filled + 1, share
-        chunk_of.append(max(filled, 0))
-        before += counts.get(c, 0)
-    chunk = F.get(F.split(F.lit(",".join(map(str, chunk_of))), ",").cast("array<int>"), cell.cast("int"))
-    rows = rows.withColumn("_chunk", chunk)
+    shares = [i / chunks for i in range(1, chunks)]
+    quantiles, greatest = rows.agg(F.percentile_approx(key, shares, max(10_000, 4 * chunks)), F.max(key)).first()
+    bounds = sorted({b for b in quantiles or [] if b < greatest})
+    rows = rows.withColumn("_chunk", _bounds_below(bounds, key))
     heads = rows.groupBy("_chunk").agg(F.max(F.struct(key.alias("_key"), tie.alias("_tie"))).alias("_head")).select("_chunk", "_head.*")
     carried = rows.withColumns({"_key": key, "_tie": tie}).join(F.broadcast(heads), ["_chunk", "_key", "_tie"], "left_semi").drop("_key", "_tie")
-    carried = carried.withColumn("_chunk", F.pmod(F.col("_chunk") + 1, F.lit(filled + 1)) if filled > 0 else F.lit(0))
+    carried = carried.withColumn("_chunk", F.pmod(F.col("_chunk") + 1, F.lit(len(bounds) + 1)))
     both = rows.withColumn("_carried", F.lit(False)).unionByName(carried.withColumn("_carried", F.lit(True)))
     order = Window.partitionBy("_chunk").orderBy("_carried", key.desc(), tie.desc())
     return both.withColumns({f"next_{c}": F.lead(c).over(order) for c in columns}).where("NOT _carried").drop("_chunk", "_carried")
