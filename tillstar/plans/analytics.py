@@ -436,12 +436,22 @@ def reorder_alerts(sales: DataFrame) -> DataFrame:
     )
 
 
-def dearer_prices_same_sku(products: DataFrame) -> DataFrame:
-    """For each product member, the members of the same SKU at a higher unit price (or null)."""
-    a = products.select("product_id", "sku", "unit_price")
-    b = products.select(F.col("product_id").alias("dearer_id"), F.col("sku").alias("_b_sku"), F.col("unit_price").alias("_b_price"))
-    cond = (a["sku"] == b["_b_sku"]) & (b["_b_price"] > a["unit_price"])
-    return a.join(b, cond, "left").select("product_id", "dearer_id")
+def dearer_prices_same_sku(products: DataFrame, block: int = 256) -> DataFrame:
+    """For each product member, the members of the same SKU at a higher unit price (or null).
+
+    A SKU's members are dealt into blocks of about ``block``, and each block is searched on
+    its own, so a SKU with very many members is spread over tasks.
+    """
+    priced = products.select("product_id", "sku", "unit_price").where("sku IS NOT NULL AND unit_price IS NOT NULL")
+    skus = priced.groupBy("sku").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_blocks"), F.max("unit_price").alias("_top"))
+    members = priced.join(skus, "sku")
+    cheaper = members.where(F.col("unit_price") < F.col("_top")).withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    others = members.select(
+        "sku", F.pmod(F.xxhash64("product_id"), F.col("_blocks")).cast("int").alias("_block"), F.col("product_id").alias("dearer_id"), F.col("unit_price").alias("_dearer")
+    )
+    pairs = cheaper.join(others, ["sku", "_block"]).where(F.col("_dearer") > F.col("unit_price")).select("product_id", "dearer_id")
+    without = products.select("product_id").join(cheaper.select("product_id"), "product_id", "left_anti")
+    return pairs.unionByName(without.withColumn("dearer_id", F.lit(None).cast(pairs.schema["dearer_id"].dataType)))
 
 
 def customers_without_refund(customers: DataFrame, sales: DataFrame, transactions: DataFrame) -> DataFrame:
