@@ -179,3 +179,13 @@ def test_a_changed_extract_gives_a_new_star(spark, small_dir, scratch):
         lines.where(F.col("src_pos") < lines.agg(F.min("src_pos")).first()[0] + n).write.mode("overwrite").parquet(f"{scratch}/pos_extract.parquet")
         result = jobs.published(spark, scratch)
         assert result.counts["rows"] == n and jobs.published(spark, scratch) is result
+
+
+def test_small_files_share_a_micro_batch(spark, small_dir, scratch):
+    from tillstar.streaming.state import committed_batches
+
+    lines = spark.read.parquet(f"{small_dir}/pos_extract.parquet")
+    lines.repartition(6).write.parquet(f"{scratch}/lines")
+    log = spark.read.parquet(f"{small_dir}/extract_files.parquet")
+    stream_running_store_totals(spark, f"{scratch}/lines", log, f"{scratch}/state")
+    assert committed_batches(spark, f"{scratch}/state").count() == 1
