@@ -1,11 +1,18 @@
 """Dense keys: exactly 1..N in position order, whatever the partitioning."""
 
+import re
+
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tillstar import jobs
+from tillstar.functions.digests import digest
 from tillstar.operators.dedupe import first_of_repeats
 from tillstar.operators.keys import with_dense_key
+from tillstar.plans.clean import clean_all_lines
+from tillstar.plans.star import build_star
 
 
 @settings(max_examples=8, deadline=None)
@@ -84,3 +91,25 @@ def test_hot_members_are_looked_up_in_one_branch(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     first = {}
     assert got == {i: first.setdefault((name, city), len(first) + 1) for i, name, city in rows}
+
+
+SHUFFLES_NO_TEXTS = ["sales"]
+
+
+@pytest.mark.parametrize("name", SHUFFLES_NO_TEXTS)
+def test_lines_are_compared_by_digest(spark, small_dir, scratch, name):
+    """Repeats are found and members looked up without shuffling lines by their many text columns."""
+    if name == "sales":
+        lines = jobs.staged(spark, small_dir)
+        result = build_star(clean_all_lines(lines)).sales
+    else:
+        result = getattr(jobs, f"run_{name}")(spark, small_dir)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\([^)]*(payment_method|customer_city)", plan)
+
+
+def test_digest_tells_tuples_apart_as_grouping_does(spark):
+    rows = [("a", "b", 0.0), ("a", "b", -0.0), ("ab", "", 0.0), ("ab", None, 0.0), (None, "ab", 0.0), ("1:a", "b", None)]
+    df = spark.createDataFrame(rows, "x string, y string, z double")
+    found = df.select("x", "y", "z", digest(df, ["x", "y", "z"]).alias("d")).collect()
+    assert found[0].d == found[1].d and len({bytes(r.d) for r in found}) == 5

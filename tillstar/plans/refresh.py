@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.plans.clean import clean_extract
+from tillstar.plans.clean import clean_all_lines
 from tillstar.plans.runlog import RunLog
 from tillstar.plans.star import Star, build_star
 from tillstar.schema import STAR_TABLES
@@ -47,7 +47,7 @@ def full_refresh(raw: DataFrame, staging_path: str, warehouse: str, log_path: st
     log = RunLog(spark, log_path)
     staged, rows = write_staging(stage_lines(raw), staging_path)
     log.staged(rows)
-    star = build_star(clean_extract(staged))
+    star = build_star(clean_all_lines(staged))
     log.cleaned(star.line_count)
     written = publish_tables(star.tables(), warehouse, on_written=log.published)
     tables = read_star(spark, warehouse, register=True)
