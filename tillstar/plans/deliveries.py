@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import TIME_SUFFIX, layout_shape, parse_mixed_date
+from tillstar.functions.digests import digest
 from tillstar.functions.numbers import exact_parts, joined_parts
 from tillstar.functions.text import strip_edges
-from tillstar.plans.clean import clean_values
+from tillstar.plans.clean import LINE, clean_values
 from tillstar.plans.refresh import full_refresh
 from tillstar.schema import POS, RAW_COLUMNS
 from tillstar.session import materialize
@@ -43,8 +44,8 @@ def corrections_report(current: DataFrame, lines: DataFrame) -> DataFrame:
     role = lambda file_id, now: F.struct(F.col(file_id).alias("file_id"), F.lit(now).alias("_now"))
     roles = current.select("file_name", F.explode(F.array(role("current_file_id", True), role("previous_file_id", False))).alias("_r"))
     roles = roles.select("file_name", "_r.*").where("file_id IS NOT NULL")
-    staged = stage_lines(lines, keep=("file_id",)).drop(POS)
-    contents = staged.join(roles, "file_id").groupBy("file_name", *RAW_COLUMNS).agg(
+    staged = stage_lines(lines, keep=("file_id",))
+    contents = staged.select("file_id", digest(staged, RAW_COLUMNS).alias(LINE)).join(roles, "file_id").groupBy("file_name", LINE).agg(
         F.count_if("_now").alias("_new"), F.count_if(~F.col("_now")).alias("_old")
     )
     only = lambda one, other: F.count_if((F.col(one) > 0) & (F.col(other) == 0))
