@@ -93,7 +93,7 @@ def test_hot_members_are_looked_up_in_one_branch(spark):
     assert got == {i: first.setdefault((name, city), len(first) + 1) for i, name, city in rows}
 
 
-SHUFFLES_NO_TEXTS = ["sales", "dedupe_raw_lines", "file_quality_report", "apply_corrected_deliveries"]
+SHUFFLES_NO_TEXTS = ["sales", "dedupe_raw_lines", "file_quality_report", "apply_corrected_deliveries", "month_close_restatement"]
 
 
 @pytest.mark.parametrize("name", SHUFFLES_NO_TEXTS)

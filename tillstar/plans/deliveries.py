@@ -90,12 +90,14 @@ def month_close_restatement(deliveries: DataFrame, staged: DataFrame) -> DataFra
     it again changes nothing. Lines that no logged delivery contains, and undated ones, are
     left out. There is a row for each month of delivery that brought new lines.
     """
-    arrived = staged.join(deliveries.select("file_id", "arrived_at"), "file_id")
-    known = arrived.groupBy(*RAW_COLUMNS).agg(F.min("arrived_at").alias("_known"))
     month = lambda c: F.trunc(F.to_date(c), "month")
-    lines = known.select(
-        month(clean_values("transaction_date")).alias("sale_month"), month(F.col("_known")).alias("known_month"), clean_values("line_amount").alias("_amount")
+    # Repeats are found by a digest of the line, beside the two values that are needed of it.
+    needed = staged.select(
+        "file_id", digest(staged, RAW_COLUMNS).alias(LINE), month(clean_values("transaction_date")).alias("sale_month"), clean_values("line_amount").alias("_amount")
     )
+    arrived = needed.join(deliveries.select("file_id", "arrived_at"), "file_id")
+    known = arrived.groupBy(LINE, "sale_month", "_amount").agg(F.min("arrived_at").alias("_known"))
+    lines = known.select("sale_month", month(F.col("_known")).alias("known_month"), "_amount")
     exact, large = exact_parts(F.col("_amount"))
     months = lines.where("sale_month IS NOT NULL").groupBy("sale_month", "known_month").agg(
         F.count(F.lit(1)).alias("new_lines"), exact.alias("_exact"), large.alias("_large")
