@@ -53,19 +53,22 @@ def customer_master_records(lines: DataFrame, staged: DataFrame, sales: DataFram
 
     ``lines`` are the keyed cleaned lines, ``staged`` the same lines before cleaning: they
     tell a delivered tier from the one that cleaning fills in. Undated lines count as
-    earliest, and of equal dates the greatest ``sale_id`` is latest. Attributes are settled
-    by aggregates that combine before the shuffle, so a person with very many lines, such
-    as the walk-in customer, doesn't gather in one task.
+    earliest, and of equal dates the greatest ``sale_id`` is latest. Lines of a
+    member differ only in their time and in whether the tier was given, so the latest of
+    each kind stands for all. Aggregates combine before the shuffle, so a person with very
+    many lines, such as the walk-in customer, doesn't gather in one task.
     """
     persons = customer_identity_resolution(customers)
     given = staged.select(POS, F.col("customer_loyalty_tier").isNotNull().alias("_tier_given"))
-    rows = (
-        lines.select("sale_id", POS, "transaction_date", *CUSTOMER_ATTRS)
+    latest_lines = (
+        lines.select("sale_id", POS, "transaction_date")
         .join(given, POS)
         .join(sales.select("sale_id", "customer_id"), "sale_id")
-        .join(persons, "customer_id")
+        .groupBy("customer_id", "_tier_given")
+        .agg(F.max(F.struct("transaction_date", "sale_id")).alias("_latest"))
     )
-    latest = F.struct("transaction_date", "sale_id")
+    rows = latest_lines.join(customers.select("customer_id", *CUSTOMER_ATTRS), "customer_id").join(persons, "customer_id")
+    latest = F.col("_latest")
     filled = {"customer_first_name": FILLED_NAME, "customer_last_name": FILLED_NAME, "customer_loyalty_tier": FILLED_TIER}
 
     def settled(c: str):
