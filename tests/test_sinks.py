@@ -20,6 +20,17 @@ def test_write_modes(spark, scratch):
         write_table(df, f"{scratch}/t", "fail")
 
 
+def test_tables_and_staging_are_written_compactly(spark, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    write_table(spark.range(3), f"{scratch}/t")
+    write_staging(spark.range(3).toDF("src_pos"), f"{scratch}/s")
+    files = glob.glob(f"{scratch}/*/*.parquet")
+    assert {pq.read_metadata(f).row_group(0).column(0).compression for f in files if pq.read_metadata(f).num_rows} == {"ZSTD"}
+
+
 def test_jdbc_append_doubles_and_reads_back(spark, small_dir):
     import uuid
 

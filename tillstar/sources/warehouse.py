@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.schema import STAR_TABLES
+from tillstar.session import CODEC
 
 WRITE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
@@ -19,7 +20,7 @@ def write_table(df: DataFrame, path: str, if_exists: str = "replace") -> int:
     """
     mode = WRITE_MODES[if_exists]
     seen = Observation(f"rows_{abs(hash(path))}")
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode).option("compression", CODEC).parquet(path)
     return int(seen.get["rows"])
 
 
