@@ -108,6 +108,17 @@ def test_lines_are_compared_by_digest(spark, small_dir, scratch, name):
     assert not re.search(r"hashpartitioning\([^)]*(payment_method|customer_city)", plan)
 
 
+def test_each_large_dimension_is_looked_up_apart(spark, small_dir):
+    """Rows shuffled for one lookup don't carry the digests of the others."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = build_star(clean_all_lines(jobs.staged(spark, small_dir))).sales._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert max(len(set(re.findall(r"AS (_[a-z]+_id_member)#", line))) for line in plan.splitlines()) == 1
+
+
 def test_digest_tells_tuples_apart_as_grouping_does(spark):
     rows = [("a", "b", 0.0), ("a", "b", -0.0), ("ab", "", 0.0), ("ab", None, 0.0), (None, "ab", 0.0), ("1:a", "b", None)]
     df = spark.createDataFrame(rows, "x string, y string, z double")

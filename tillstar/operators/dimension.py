@@ -36,6 +36,10 @@ class Dimension:
     def estimated_bytes(self) -> int:
         return self.rows * (8 + ASSUMED_BYTES_PER_ATTRIBUTE * len(self.attrs))
 
+    def fits_broadcast(self, spark) -> bool:
+        limit = broadcast_limit(spark)
+        return limit >= 0 and self.estimated_bytes() <= limit
+
     def hot_members(self, partitions: int) -> DataFrame | None:
         """Members carrying at least 1/(HOT_PER_PARTITION * partitions) of the lines.
 
@@ -97,8 +101,7 @@ def attach_key(lines: DataFrame, dim: Dimension, row_key: str, drop_attrs: bool
     one branch, whatever the number of lookups: the lines are read once.
     """
     spark = lines.sparkSession
-    limit = broadcast_limit(spark)
-    if limit >= 0 and dim.estimated_bytes() <= limit:
+    if dim.fits_broadcast(spark):
         out = _lookup(lines, F.broadcast(_renamed(dim.frame, dim)), dim)
     else:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
