@@ -118,6 +118,18 @@ def test_forecast_is_weighted_mean_of_recent_weeks(spark):
     assert row["last_week_units"] == 6.0
 
 
+def test_roundtrip_check_by_digests_finds_one_changed_value(spark, small_dir):
+    from tillstar.plans.checks import kept_digests, star_roundtrip_check
+
+    result = jobs.published(spark, small_dir)
+    # Made-up damage: one member's city is another.
+    city = F.when(F.col("store_id") == 1, "elsewhere").otherwise(F.col("store_city"))
+    damaged = {**result.tables, "stores": result.tables["stores"].withColumn("store_city", city)}
+    for tables, want in ((result.tables, 0), (damaged, result.tables["sales"].where("store_id = 1").count())):
+        found = {r.check_name: r.failures for r in star_roundtrip_check(spark, tables, kept_digests(result.star)).collect()}
+        assert found == {"keys_dense": 0, "fact_keys_resolve": 0, "row_counts": 0, "roundtrip": want, "members_unique": 0}
+
+
 def test_roundtrip_check_catches_a_broken_star(spark, small_dir):
     from tillstar.plans.checks import star_roundtrip_check
     from tillstar.plans.star import star_lines

@@ -18,4 +18,13 @@ def digest(df: DataFrame, columns: list[str]) -> Column:
         value = value.cast("string")
         return F.coalesce(F.concat(F.octet_length(value).cast("string"), F.lit(":"), value), F.lit("-"))
 
-    return F.substring(F.unhex(F.sha2(F.concat(*map(text, columns)).cast("binary"), 256)), 1, 16)
+    return _hashed(F.concat(*map(text, columns)))
+
+
+def digest_of_nulls(columns: list[str]) -> Column:
+    """The digest of as many nulls."""
+    return _hashed(F.lit("-" * len(columns)))
+
+
+def _hashed(text: Column) -> Column:
+    return F.substring(F.unhex(F.sha2(text.cast("binary"), 256)), 1, 16)
