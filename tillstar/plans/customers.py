@@ -78,9 +78,12 @@ def customers_any_period(bitmaps: DataFrame) -> DataFrame:
         chain.select(F.lit(None).cast("string").alias("store_region"), "month", "bucket", "customers", F.lit(True).alias("all_regions"))
     )
     months = bitmaps.select("month").distinct()
-    # A row per pair of months: bounded by the length of the history, not by the sales.
-    periods = months.select(F.col("month").alias("from_month")).join(months.select(F.col("month").alias("to_month")), F.col("from_month") <= F.col("to_month"))
-    within = parts.repartition("all_regions", "store_region", "bucket").join(F.broadcast(periods), F.col("month").between(F.col("from_month"), F.col("to_month")))
+    # Each month with the first and last months of the periods around it: bounded by the length of the history, not by the sales.
+    around = months.agg(F.collect_list("month").alias("all")).select(F.explode("all").alias("month"), "all").select(
+        "month", F.filter("all", lambda m: m <= F.col("month")).alias("starts"), F.filter("all", lambda m: m >= F.col("month")).alias("ends")
+    )
+    within = parts.repartition("all_regions", "store_region", "bucket").join(F.broadcast(around), "month")
+    within = within.withColumn("from_month", F.explode("starts")).withColumn("to_month", F.explode("ends"))
     keys = ["all_regions", "store_region", "from_month", "to_month"]
     merged = within.groupBy(*keys, "bucket").agg(F.bitmap_count(F.bitmap_or_agg("customers")).alias("n"))
     return merged.groupBy(*keys).agg(F.sum("n").alias("customers"))
