@@ -2,8 +2,10 @@
 
 from threading import Barrier
 
+from pyspark.sql import functions as F
+
 from tillstar import jobs
-from tillstar.plans import clean, star
+from tillstar.plans import clean, sqlgate, star
 from tillstar.sources import warehouse
 
 
@@ -29,6 +31,14 @@ def test_dimensions_are_built_and_published_side_by_side(spark, small_dir, scrat
     assert all(spark.read.parquet(f"{scratch}/{name}").count() == n for name, n in written.items())
 
 
+def test_requests_are_planned_side_by_side(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sqlgate, "_result_rows", meeting(sqlgate._result_rows, 2))
+    requests = spark.createDataFrame([(i, "u", f"SELECT {i} AS n") for i in range(4)], "request_id long, user_name string, sql_text string")
+    got = sqlgate.run_accepted_requests(spark, requests, f"{scratch}/results")
+    assert got.where("error IS NOT NULL").count() == 0
+    assert {r.request_id: r.row_json for r in got.where(F.col("row_json").isNotNull()).collect()} == {i: f'{{"n":{i}}}' for i in range(4)}
+
+
 def test_cleaning_rules_are_put_together_once(spark, small_dir, monkeypatch):
     staged = jobs.staged(spark, small_dir)
     first = clean.clean_all_lines(staged)
