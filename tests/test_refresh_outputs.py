@@ -82,6 +82,16 @@ def test_json_documents_load_like_their_lines(spark, small_dir, scratch):
     assert sorted(r.text for r in spark.read.parquet(f"{scratch}/out/rejected").collect()) == sorted(broken)
 
 
+def test_documents_are_not_copied_before_staging(spark, scratch):
+    # Made up for this test: a basket, one with text in place of its lines, and one cut short.
+    texts = ['{"sku": "none", "lines": [{"src_pos": 1, "sku": "A"}, {"src_pos": 2}]}', '{"lines": "none"}', '{"lines": [{"src_pos": 3}']
+    spark.createDataFrame(texts, "string").write.text(f"{scratch}/in")
+    complete, broken = read_json_baskets(spark, f"{scratch}/in")
+    assert all(name.endswith((".txt", ".gz")) for name in complete.inputFiles() + broken.inputFiles())
+    assert sorted(r.text for r in broken.collect()) == sorted(texts[1:])
+    assert tuple(load_json_baskets(spark, f"{scratch}/in", f"{scratch}/out").first())[:3] == (1, 2, 2)
+
+
 def test_no_documents(spark, scratch):
     spark.createDataFrame([], "value string").write.text(f"{scratch}/in")
     complete, broken = read_json_baskets(spark, f"{scratch}/in")
