@@ -124,3 +124,14 @@ def test_digest_tells_tuples_apart_as_grouping_does(spark):
     df = spark.createDataFrame(rows, "x string, y string, z double")
     found = df.select("x", "y", "z", digest(df, ["x", "y", "z"]).alias("d")).collect()
     assert found[0].d == found[1].d and len({bytes(r.d) for r in found}) == 5
+
+
+def test_repeated_lines_keep_their_first_even_without_a_position(spark):
+    from tillstar.plans.clean import LINE
+    from tillstar.plans.star import ROW, key_lines
+    from tillstar.schema import FACT_KEY, POS
+
+    lines = [(None, b"a"), (None, b"a"), (7, b"b"), (3, b"b"), (5, b"c")]
+    rows, keys, n = key_lines(spark.createDataFrame(lines, f"{POS} long, {LINE} binary").coalesce(1))
+    kept = keys.join(rows, ROW).orderBy(FACT_KEY).collect()
+    assert n == 3 and [(r[FACT_KEY], r[POS]) for r in kept] == [(1, None), (2, 3), (3, 5)]
